@@ -33,6 +33,20 @@ def target_days(txn: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return txn.select(*keys, day.alias("target_day")).distinct()
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str], how: str) -> DataFrame:
+    """Join on segment keys (NULL is a segment of its own, so keys match null-safely) and plain columns."""
+    if not keys:
+        return left.join(right, list(extra), how)
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys] + [left[c] == r[c] for c in extra]
+    out = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    for c in extra:
+        out = out.drop(r[c])
+    return out.drop(*[f"_k_{k}" for k in keys])
+
+
 def _with_days(txn: DataFrame) -> DataFrame:
     cols = {}
     if "day" not in txn.columns:
@@ -68,13 +82,13 @@ def as_known_daily(txn: DataFrame, max_lookback: int | None = None, keys: Sequen
         grid_src = starts.withColumn("stop", stop)
     else:
         last = targets.groupBy(*keys).agg(F.max("target_day").alias("last_target"))
-        grid_src = starts.join(last, keys, "inner") if keys else starts.crossJoin(F.broadcast(last))
+        grid_src = _join_keys(starts, last, keys, [], "inner") if keys else starts.crossJoin(F.broadcast(last))
         grid_src = grid_src.withColumn("stop", F.col("last_target")).drop("last_target")
     grid = (
         grid_src.filter(F.col("start") <= F.col("stop"))
         .select(*keys, "day", F.explode(F.sequence("start", "stop")).alias("target_day"))
-        .join(targets, [*keys, "target_day"], "left_semi")
     )
+    grid = _join_keys(grid, targets, keys, ["target_day"], "left_semi")
 
     events = inc.select(
         *keys,
@@ -136,7 +150,7 @@ def known_history(
         aggs.append(F.sum(F.when(F.col("offset") == k, v)).cast(MONEY).alias(f"lag_{k}"))
     feats = s.groupBy(*keys, "target_day").agg(*aggs)
     if all_days:
-        feats = target_days(_with_days(txn), keys).join(feats, [*keys, "target_day"], "left")
+        feats = _join_keys(target_days(_with_days(txn), keys), feats, keys, ["target_day"], "left")
     cols = []
     for w in windows:
         cols += [f"rolling_{n}_{w}" for n in ("mean", "max", "min", "sum", "std")]
