@@ -109,15 +109,16 @@ def attach_per_row(
         hot_rows = max(1, math.ceil(total / (4 * parts)))
     salts = F.greatest(F.lit(1), F.ceil(F.col("tx_count") / F.lit(hot_rows))).cast("int")
     hot = side.filter(F.col("tx_count") > hot_rows).select("_m", salts.alias("_salts"))
-    side_salted = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("tx_count")
+    side_salted = side.withColumn("_side_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("tx_count")
     row_hash = F.xxhash64(*[F.col(c) for c in txn.columns])
+    # At most total_rows / hot_rows merchants are hot, so this list is small by construction.
     keyed = (
         txn.join(F.broadcast(hot), cond_key, "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(row_hash, F.col("_salts"))).cast("int"))
+        .withColumn("_row_salt", F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(row_hash, F.col("_salts"))).cast("int"))
         .drop("_m", "_salts")
     )
-    cond = cond_key & (F.col("_salt") == side_salted["_salt"])
-    return keyed.join(side_salted, cond, "left").drop("_m", "_salt")
+    cond = cond_key & (F.col("_row_salt") == F.col("_side_salt"))
+    return keyed.join(side_salted, cond, "left").drop("_m", "_row_salt", "_side_salt")
 
 
 def merchant_first_seen(txn: DataFrame, merchants: DataFrame | None = None) -> DataFrame:

@@ -105,7 +105,9 @@ def _forest(setting: dict, seed: int = SEED, label: str = "label") -> RandomFore
         maxDepth=int(setting["max_depth"]),
         minInstancesPerNode=int(setting["min_leaf"]),
         featureSubsetStrategy=str(setting["max_features"]),
-        maxBins=128,
+        maxBins=64,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
         seed=seed,
     )
 

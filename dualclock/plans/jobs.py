@@ -425,7 +425,7 @@ def feature_vectors_job(spark, d):
     return feature_vectors(filled, corrected)
 
 
-_SEARCH_LOCK = threading.Lock()
+_SEARCH_LOCK = threading.RLock()
 _SEARCHES: dict = {}
 
 
@@ -446,12 +446,20 @@ def forest_grid_search_job(spark, d):
     return _search(spark, d)[1]
 
 
+_FITS: dict = {}
+
+
 def _fit_predict(spark, d):
-    rows, results = _search(spark, d)
-    model = fit_forest(rows.filter(F.col("split") == "train"), best_setting(results))
-    save_model(model, output_dir(spark, "forest_model"))
-    pred = predict(model, rows.filter(F.col("split") == "test"))
-    return _stored(spark, pred, "predictions")
+    """Refit the chosen setting and store model and predictions, once per application and folder."""
+    key = (spark.sparkContext.applicationId, d)
+    with _SEARCH_LOCK:
+        if key not in _FITS:
+            rows, results = _search(spark, d)
+            model = fit_forest(rows.filter(F.col("split") == "train"), best_setting(results))
+            save_model(model, output_dir(spark, "forest_model"))
+            pred = predict(model, rows.filter(F.col("split") == "test"))
+            _FITS[key] = _stored(spark, pred, "predictions")
+        return _FITS[key]
 
 
 def forest_fit_predict_job(spark, d):
