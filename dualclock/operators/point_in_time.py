@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dualclock.session import materialize
+
 MONEY = "decimal(28,2)"
 
 
@@ -56,7 +58,20 @@ def _with_days(txn: DataFrame) -> DataFrame:
     return txn.withColumns(cols) if cols else txn
 
 
-def as_known_daily(txn: DataFrame, max_lookback: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
+def pair_sums(txn: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``y`` summed by (keys..., day, known_day) over every row, unlabelled ones under a NULL known_day.
+
+    This is the only pass over the transactions: target days and label
+    increments are both read from it. It holds at most days x label-days rows
+    per segment, so it is checkpointed to the shared folder; otherwise the
+    optimizer would push each branch's filter into its own scan of the
+    transactions.
+    """
+    rows = _with_days(txn)
+    return materialize(rows.groupBy(*keys, "day", "known_day").agg(F.sum("fraud_amount_accepted").alias("inc")))
+
+
+def as_known_daily(txn: DataFrame, max_lookback: int | None = None, keys: Sequence[str] = (), pairs: DataFrame | None = None) -> DataFrame:
     """``S(t, d)`` as rows (keys..., target_day, day, daily_fraud_sum).
 
     ``txn`` carries ``fraud_amount_accepted`` and the payment and label times
@@ -64,14 +79,11 @@ def as_known_daily(txn: DataFrame, max_lookback: int | None = None, keys: Sequen
     ``t - d <= max_lookback``; ``None`` keeps every pair.
     """
     keys = list(keys)
-    rows = _with_days(txn)
-    targets = target_days(rows, keys)
+    pairs = pairs if pairs is not None else pair_sums(txn, keys)
+    targets = pairs.select(*keys, F.col("day").alias("target_day")).distinct()
 
-    inc = (
-        rows.filter(F.col("known_day").isNotNull())
-        .groupBy(*keys, "day", "known_day")
-        .agg(F.sum("fraud_amount_accepted").alias("inc"))
-        .withColumn("t0", F.greatest(F.col("known_day"), F.date_add(F.col("day"), 1)))
+    inc = pairs.filter(F.col("known_day").isNotNull()).withColumn(
+        "t0", F.greatest(F.col("known_day"), F.date_add(F.col("day"), 1))
     )
     if max_lookback is not None:
         inc = inc.filter(F.col("t0") <= F.date_add(F.col("day"), max_lookback))
@@ -128,6 +140,7 @@ def known_history(
     lags: Sequence[int] = (1, 7, 14),
     keys: Sequence[str] = (),
     all_days: bool = True,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Rolling statistics over each window and lags of ``S``, one row per (keys..., day).
 
@@ -139,7 +152,8 @@ def known_history(
     """
     keys = list(keys)
     reach = max([*windows, *lags])
-    s = as_known_daily(txn, max_lookback=reach, keys=keys).withColumn(
+    pairs = pairs if pairs is not None else pair_sums(txn, keys)
+    s = as_known_daily(txn, max_lookback=reach, keys=keys, pairs=pairs).withColumn(
         "offset", F.datediff(F.col("target_day"), F.col("day"))
     )
     v = F.col("daily_fraud_sum")
@@ -150,7 +164,8 @@ def known_history(
         aggs.append(F.sum(F.when(F.col("offset") == k, v)).cast(MONEY).alias(f"lag_{k}"))
     feats = s.groupBy(*keys, "target_day").agg(*aggs)
     if all_days:
-        feats = _join_keys(target_days(_with_days(txn), keys), feats, keys, ["target_day"], "left")
+        days = pairs.select(*keys, F.col("day").alias("target_day")).distinct()
+        feats = _join_keys(days, feats, keys, ["target_day"], "left")
     cols = []
     for w in windows:
         cols += [f"rolling_{n}_{w}" for n in ("mean", "max", "min", "sum", "std")]
@@ -201,9 +216,9 @@ def known_history_features(txn: DataFrame) -> DataFrame:
 
 def daily_fraud_known_week(txn: DataFrame) -> DataFrame:
     """Per day: the accepted fraud amount and ``sum of S(t, d)`` over the previous seven days."""
-    rows = _with_days(txn)
-    daily = rows.groupBy("day").agg(F.sum("fraud_amount_accepted").cast(MONEY).alias("fraud_amount_accepted"))
-    week = known_history(rows, windows=(7,), lags=(), all_days=False).select(
+    pairs = pair_sums(txn)
+    daily = pairs.groupBy("day").agg(F.sum("inc").cast(MONEY).alias("fraud_amount_accepted"))
+    week = known_history(txn, windows=(7,), lags=(), all_days=False, pairs=pairs).select(
         "day", F.col("rolling_sum_7").alias("known_sum_7")
     )
     return daily.join(week, "day", "left")
