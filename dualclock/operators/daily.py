@@ -240,16 +240,24 @@ DAILY_MEASURES = [
 def daily_measures(
     txn: DataFrame,
     card_log: DataFrame,
-    merchants: DataFrame,
+    merchants: DataFrame | None,
     profile: DataFrame,
     flag_agg: str = "count",
     cancellations: str = "weighted",
 ) -> DataFrame:
-    """All 46 measures plus ``day`` and ``is_weekend``, one row per target day."""
+    """All 46 measures plus ``day`` and ``is_weekend``, one row per target day.
+
+    Without a ``merchants`` table one is fitted from the same (day, merchant,
+    mcc) sums the measures use.
+    """
     from dualclock.operators.cards import daily_cancellations
 
+    from dualclock.operators.merchants import merchant_table
+
     rows = _prepare(txn)
     dmm = day_merchant_mcc(rows)
+    if merchants is None:
+        merchants = merchant_table(rows, day_merchant=dmm)
     d = assemble_daily(
         row_level_daily(rows),
         merchant_daily(dmm, merchants),

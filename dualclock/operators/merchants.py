@@ -70,9 +70,14 @@ def size_classes(freq: DataFrame, cut: float = 0.05) -> DataFrame:
     )
 
 
-def merchant_table(txn: DataFrame, cut: float = 0.05) -> DataFrame:
-    """One row per merchant: tx_count, first_seen_date, percent_rank and size flags."""
-    stats = merchant_stats(day_merchant_totals(txn))
+def merchant_table(txn: DataFrame, cut: float = 0.05, day_merchant: DataFrame | None = None) -> DataFrame:
+    """One row per merchant: tx_count, first_seen_date, percent_rank and size flags.
+
+    ``day_merchant`` may pass rows already summed by (day, merchant_name[, ...])
+    with columns ``n`` and ``amount``, so the transactions are not read again.
+    """
+    dm = day_merchant if day_merchant is not None else day_merchant_totals(txn)
+    stats = merchant_stats(dm)
     sizes = size_classes(stats.select("merchant_name", "tx_count"), cut)
     return stats.join(sizes.drop("tx_count"), stats["merchant_name"].eqNullSafe(sizes["merchant_name"]), "inner").drop(
         sizes["merchant_name"]

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,51 +115,45 @@ def with_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col("features")))
 
 
-def grid_search(train: DataFrame, grid: dict = GRID, folds: int = 3, seed: int = SEED, parallelism: int = 8) -> DataFrame:
+def grid_search(train: DataFrame, grid: dict = GRID, folds: int = 3, seed: int = SEED, parallelism: int = 16) -> DataFrame:
     """Mean MAE over the folds of ``train`` (columns features, label, fold) for every setting.
 
+    Every (setting, fold) fit is an independent MLlib job, so all of them are
+    submitted together from a thread pool and the scheduler overlaps them.
     Settings that differ only in ``min_split`` share one fit. Returns one row
-    per setting with ``mean_cv_mae`` and ``is_best`` (lowest mean, ties to
-    the first listed setting).
+    per setting with ``mean_cv_mae`` and ``is_best`` (lowest mean, ties to the
+    first listed setting).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = train.sparkSession
     data = with_vector(train).select("vec", F.col("label").cast("double").alias("label"), F.col("fold").cast("int").alias("fold"))
     data = data.coalesce(1).cache()
     settings = grid_settings(grid)
-    distinct = []
-    seen = {}
+    distinct: dict = {}
     for s in settings:
-        key = (s["num_trees"], s["max_depth"], s["min_leaf"], s["max_features"])
-        if key not in seen:
-            seen[key] = len(distinct)
-            distinct.append(s)
-    rf = _forest(distinct[0], seed)
-    maps = []
-    for s in distinct:
-        maps.append(
-            {
-                rf.numTrees: int(s["num_trees"]),
-                rf.maxDepth: int(s["max_depth"]),
-                rf.minInstancesPerNode: int(s["min_leaf"]),
-                rf.featureSubsetStrategy: str(s["max_features"]),
-            }
-        )
-    cv = CrossValidator(
-        estimator=rf,
-        estimatorParamMaps=maps,
-        evaluator=RegressionEvaluator(metricName="mae", labelCol="label"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=seed,
-    )
-    cv_model = cv.fit(data)
-    scores = list(cv_model.avgMetrics)
+        distinct.setdefault((s["num_trees"], s["max_depth"], s["min_leaf"], s["max_features"]), s)
+    evaluator = RegressionEvaluator(metricName="mae", labelCol="label", predictionCol="prediction")
+    fold_data = [(data.filter(F.col("fold") != f), data.filter(F.col("fold") == f)) for f in range(folds)]
+
+    def run(job):
+        key, f = job
+        fit_on, score_on = fold_data[f]
+        model = _forest(distinct[key], seed).fit(fit_on)
+        return key, f, evaluator.evaluate(model.transform(score_on))
+
+    jobs = [(k, f) for k in distinct for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        done = list(pool.map(run, jobs))
     data.unpersist()
+    per_key: dict = {}
+    for key, _, mae in done:
+        per_key.setdefault(key, []).append(mae)
     rows = []
     for s in settings:
         key = (s["num_trees"], s["max_depth"], s["min_leaf"], s["max_features"])
-        rows.append((int(s["num_trees"]), int(s["max_depth"]), int(s["min_split"]), int(s["min_leaf"]), str(s["max_features"]), float(scores[seen[key]])))
+        maes = per_key[key]
+        rows.append((int(s["num_trees"]), int(s["max_depth"]), int(s["min_split"]), int(s["min_leaf"]), str(s["max_features"]), float(sum(maes) / len(maes))))
     best = min(range(len(rows)), key=lambda i: (rows[i][5], i))
     out = [(*r, 1 if i == best else 0) for i, r in enumerate(rows)]
     schema = T.StructType(

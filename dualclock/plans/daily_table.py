@@ -51,9 +51,7 @@ def curve_from_training(train: DataFrame, drop_invalid: bool = False) -> DataFra
 
 def daily_raw(inp: Inputs) -> DataFrame:
     """Measures and as-known features side by side, before any fill."""
-    merchants = merchant_table(inp.txn)
-    profile = mcc_risk_profile(inp.train)
-    measures = daily_measures(inp.txn, inp.card_log, merchants, profile)
+    measures = daily_measures(inp.txn, inp.card_log, None, mcc_risk_profile(inp.train))
     known = known_history_features(inp.txn)
     return measures.join(known, "day", "left")
 

@@ -260,7 +260,7 @@ class _Daily:
         self.spark, self.d = spark, d
 
     def merchants(self):
-        return merchant_table(self.txn)
+        return merchant_table(self.txn, day_merchant=self.dmm)
 
     def profile(self):
         return mcc_risk_profile(_train(self.spark, self.d))
