@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dualclock.functions.calendar import day_encodings, is_weekend
-from dualclock.functions.codes import RESPONSE_CODE_FLAGS, is_remote, response_code_flags
+from dualclock.functions.codes import RESPONSE_CODE_FLAGS, is_remote
 from dualclock.functions.labels import with_targets
 from dualclock.functions.numeric import ratio_half_up
 
@@ -49,25 +49,36 @@ def _prepare(txn: DataFrame) -> DataFrame:
 
 
 def row_level_daily(txn: DataFrame) -> DataFrame:
-    """Measures that need only the day's rows: counts, sums, distinct cards and pairs, code flags."""
-    rows = _prepare(txn)
-    flags = response_code_flags(F.col("authorisation_response_cde"))
+    """Measures that need only the day's rows: counts, sums, distinct cards and pairs, code flags.
+
+    Plain sums and counts run as one partial aggregation. The two exact
+    distinct counts are taken from rows first reduced to distinct (day, card,
+    merchant), so Spark's distinct-aggregate expansion copies those few rows
+    instead of every transaction with all its measure inputs.
+    """
+    rows = _prepare(txn).withColumn("_code", F.trim(F.col("authorisation_response_cde")).try_cast("int"))
     status = F.col("response_status_cde")
-    pair = F.concat_ws("_", F.col("pan_encrypted"), F.col("merchant_name"))
     aggs = [
         F.count(F.lit(1)).alias("total_tx"),
         F.sum("fraud_amount_accepted").cast(MONEY).alias("fraud_amount_accepted"),
         F.sum("operation_amount").cast(MONEY).alias("total_operation_amount"),
-        F.count_distinct("pan_encrypted").alias("unique_cards"),
-        F.count_distinct(pair).alias("unique_merchant_card_pairs"),
         F.count(F.when(status == "RJCT", 1)).alias("total_rejected"),
         F.count(F.when(status == "ACCP", 1)).alias("total_accepted"),
         F.sum(is_remote(F.col("fraud_acceptor_cde"))).cast("long").alias("remote_tx"),
     ]
-    for name, c in flags.items():
-        aggs.append(F.count(c).alias(f"{name}__count"))
-        aggs.append(F.sum(c).cast("long").alias(f"{name}__sum"))
-    return rows.groupBy("day").agg(*aggs)
+    for name, code in RESPONSE_CODE_FLAGS.items():
+        # A flag is never NULL, so its count is the row count; the sum counts the rows with that code.
+        aggs.append(F.count(F.lit(1)).alias(f"{name}__count"))
+        aggs.append(F.count(F.when(F.col("_code") == F.lit(code), 1)).alias(f"{name}__sum"))
+    plain = rows.groupBy("day").agg(*aggs)
+    pairs = F.concat_ws("_", F.col("pan_encrypted"), F.col("merchant_name"))
+    distinct = (
+        rows.select("day", "pan_encrypted", "merchant_name")
+        .distinct()
+        .groupBy("day")
+        .agg(F.count_distinct("pan_encrypted").alias("unique_cards"), F.count_distinct(pairs).alias("unique_merchant_card_pairs"))
+    )
+    return plain.join(distinct, "day", "inner")
 
 
 def row_level_daily_approx(txn: DataFrame, rsd: float = 0.01) -> DataFrame:
