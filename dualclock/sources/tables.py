@@ -90,15 +90,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _is_table_name(spark: SparkSession, name: str) -> bool:
+    """True for a catalog table name (no path separator and known to the catalog)."""
+    if "/" in name or "\\" in name or name.endswith(".parquet"):
+        return False
+    return spark.catalog.tableExists(name)
+
+
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table and project it to ``schema``.
+    """Read a catalog table or a Parquet path and project it to ``schema``.
 
     Every declared column must exist in the file; a missing one is an error,
     never a column of nulls. Extra columns are dropped and the declared column
     order is applied. Matching names keep their values; the cast only pins the
     declared type.
     """
-    raw = spark.read.parquet(path)
+    raw = spark.table(path) if _is_table_name(spark, path) else spark.read.parquet(path)
     present = {f.name: f for f in raw.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
