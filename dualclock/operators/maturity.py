@@ -10,6 +10,7 @@ delay, a few hundred at most, so the curve's running sum is a small window.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,39 +21,41 @@ from dualclock.functions.numeric import wall_epoch_seconds
 DEFAULT_AS_OF = dt.date(2025, 6, 6)
 
 
-def label_delay(train: DataFrame) -> DataFrame:
+def label_delay(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per training fraud row: elapsed days from payment to label, and its floor (NULL when never labelled)."""
     fraud = train.filter(fraud_label(F.col("fraud_sp")) == 1)
     secs = wall_epoch_seconds(F.col("fraud_classification_datetime")) - wall_epoch_seconds(F.col("transaction_datetime"))
     days = secs.cast("double") / F.lit(86400.0)
     return fraud.select(
+        *keys,
         "id",
         days.alias("label_delay_days"),
         F.floor(secs / F.lit(86400)).cast("long").alias("delay_days_rounded"),
     )
 
 
-def delay_histogram(delays: DataFrame) -> DataFrame:
+def delay_histogram(delays: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows per whole-day delay, negative and NULL delays included."""
-    return delays.groupBy(F.col("delay_days_rounded").alias("delay_days")).agg(
+    return delays.groupBy(*keys, F.col("delay_days_rounded").alias("delay_days")).agg(
         F.count(F.lit(1)).alias("labelled_count")
     )
 
 
-def label_curve(hist: DataFrame, drop_invalid: bool = False) -> DataFrame:
-    """Cumulative percentage labelled by delay.
+def label_curve(hist: DataFrame, drop_invalid: bool = False, keys: Sequence[str] = ()) -> DataFrame:
+    """Cumulative percentage labelled by delay, one curve per ``keys`` segment.
 
     NULL delays sort first, so with the default they and the negative delays
     count as labelled by day 0. ``drop_invalid`` removes them before counting.
+    A segment's histogram has one row per distinct delay, so its window is small.
     """
     h = hist.filter(F.col("delay_days").isNotNull() & (F.col("delay_days") >= 0)) if drop_invalid else hist
-    w = Window.orderBy(F.col("delay_days").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
+    w = Window.partitionBy(*keys).orderBy(F.col("delay_days").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy(*keys)
     return (
         h.withColumn("_cum", F.sum("labelled_count").over(w))
         .withColumn("_n", F.sum("labelled_count").over(total))
         .filter(F.col("delay_days") >= 0)
-        .select("delay_days", (F.lit(100.0) * F.col("_cum").cast("double") / F.col("_n").cast("double")).alias("pct_labelled"))
+        .select(*keys, "delay_days", (F.lit(100.0) * F.col("_cum").cast("double") / F.col("_n").cast("double")).alias("pct_labelled"))
     )
 
 

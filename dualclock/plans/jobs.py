@@ -356,6 +356,13 @@ def label_curve_job(spark, d):
     return curve_from_training(_train(spark, d))
 
 
+def label_curve_by_channel_job(spark, d):
+    """Labelling curve per payment channel (acceptor code as stored, NULL as its own channel)."""
+    train = _train(spark, d)
+    hist = delay_histogram(label_delay(train, keys=["fraud_acceptor_cde"]), keys=["fraud_acceptor_cde"])
+    return label_curve(hist, keys=["fraud_acceptor_cde"])
+
+
 def label_curve_valid_only_job(spark, d):
     return curve_from_training(_train(spark, d), drop_invalid=True)
 

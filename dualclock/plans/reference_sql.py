@@ -356,6 +356,18 @@ DELAY_HISTOGRAM_SQL = f"WITH {DELAY_CTE} SELECT delay_days, labelled_count FROM
 LABEL_CURVE_SQL = f"WITH {DELAY_CTE} SELECT delay_days, pct_labelled FROM curve"
 LABEL_CURVE_VALID_ONLY_SQL = f"WITH {DELAY_CTE} SELECT delay_days, pct_labelled FROM curve_valid"
 
+LABEL_CURVE_BY_CHANNEL_SQL = """WITH ld AS (
+  SELECT fraud_acceptor_cde,
+    CAST(floor((epoch(date_trunc('second', fraud_classification_datetime)) - epoch(date_trunc('second', transaction_datetime))) / 86400.0) AS BIGINT) AS delay_days
+  FROM card_txn_hist
+  WHERE fraud_sp IS NOT NULL AND NOT isnan(fraud_sp) AND fraud_sp > 0
+),
+cuts AS (SELECT DISTINCT fraud_acceptor_cde, delay_days FROM ld WHERE delay_days >= 0)
+SELECT c.fraud_acceptor_cde, c.delay_days,
+  100.0 * (SELECT COUNT(*) FROM ld WHERE ld.fraud_acceptor_cde IS NOT DISTINCT FROM c.fraud_acceptor_cde AND (ld.delay_days IS NULL OR ld.delay_days <= c.delay_days))
+        / (SELECT COUNT(*) FROM ld WHERE ld.fraud_acceptor_cde IS NOT DISTINCT FROM c.fraud_acceptor_cde) AS pct_labelled
+FROM cuts c"""
+
 CORRECTED_CTE = """
 dy AS (SELECT day, CAST(SUM(y) AS DECIMAL(28,2)) AS fraud_amount_accepted FROM t GROUP BY day),
 aged AS (
@@ -533,6 +545,7 @@ ALL_SQL = {
     "delay_histogram": DELAY_HISTOGRAM_SQL,
     "label_curve": LABEL_CURVE_SQL,
     "label_curve_valid_only": LABEL_CURVE_VALID_ONLY_SQL,
+    "label_curve_by_channel": LABEL_CURVE_BY_CHANNEL_SQL,
     "corrected_target": CORRECTED_TARGET_SQL,
     "corrected_target_step": CORRECTED_TARGET_STEP_SQL,
     "time_split": TIME_SPLIT_SQL,
