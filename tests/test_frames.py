@@ -85,3 +85,28 @@ def test_streams_equal_batch_across_files_and_restart(spark, tmp_path, data_root
     st.run_to_sink(st.read_frames(spark, str(inbox), streaming=True), sink, ckpt)
     out = spark.read.schema(FRAMES_SCHEMA).parquet(sink)
     assert sorted(r[0] for r in out.select("frame_id").collect()) == sorted(r[0] for r in frames.select("frame_id").collect())
+
+
+def test_throttle_stream_keeps_state_across_restarts(spark, tmp_path, data_root):
+    frames = spark.read.schema(FRAMES_SCHEMA).parquet(f"{data_root}/sf0.01/camera_frames.parquet")
+    bounds = frames.selectExpr("percentile(unix_micros(cast(frame_ts as timestamp)), array(0.33, 0.66)) as q").first()["q"]
+    micros = "unix_micros(cast(frame_ts as timestamp))"
+    pieces = [
+        frames.filter(f"{micros} < {bounds[0]}"),
+        frames.filter(f"{micros} >= {bounds[0]} and {micros} < {bounds[1]}"),
+        frames.filter(f"{micros} >= {bounds[1]}"),
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    # Files arrive in capture order; the job stops after each and resumes from its checkpoint.
+    for i, p in enumerate(pieces):
+        stage = tmp_path / f"stage{i}"
+        p.coalesce(1).write.parquet(str(stage))
+        for f in stage.glob("*.parquet"):
+            shutil.copy(f, inbox / f"part{i}.parquet")
+        kept = st.throttle_stream(st.read_frames(spark, str(inbox), streaming=True))
+        st.run_to_sink(kept.drop("image"), sink, ckpt)
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).select("camera_id", "seq", "frame_id", "frame_ts").collect())
+    want = sorted(tuple(r) for r in throttle_frames(frames).collect())
+    assert got == want
