@@ -491,9 +491,10 @@ def naive_forecast_metrics_job(spark, d, under_weight: float = 1.0):
 
 def fraud_loss_forecast_job(spark, d):
     """Whole flow: daily table, scores, tuned forest, predictions and metrics; returns the metrics."""
-    daily_feature_table_job(spark, d)
-    mutual_information_scores_job(spark, d)
-    return forecast_metrics_job(spark, d)
+    from dualclock.plans.forecast import fraud_forecast
+
+    result = fraud_forecast(_train(spark, d), read_checked(spark, table_path(d, "card_txn_recent"), TXN_SCHEMA), _log(spark, d), output_dir(spark, "forecast"))
+    return result.metrics
 
 
 # -------------------------------------------------------------------- frames
