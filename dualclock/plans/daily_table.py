@@ -19,7 +19,6 @@ from dualclock.operators.categories import mcc_risk_profile
 from dualclock.operators.daily import DAILY_MEASURES, daily_measures
 from dualclock.operators.fill import fill_along
 from dualclock.operators.maturity import DEFAULT_AS_OF, corrected_target, delay_histogram, label_curve, label_delay
-from dualclock.operators.merchants import merchant_table
 from dualclock.operators.model import MODEL_FEATURES, feature_array
 from dualclock.operators.point_in_time import KNOWN_FEATURES, known_history_features
 from dualclock.operators.sampling import TEST_RANGE, TRAIN_RANGE, cv_folds, oversample_peaks, time_split

@@ -43,7 +43,7 @@ from dualclock.operators.point_in_time import (
     rolling_known,
     target_days,
 )
-from dualclock.operators.sampling import TEST_RANGE, TRAIN_RANGE, cv_folds, horizon_rows, time_split
+from dualclock.operators.sampling import cv_folds, horizon_rows, time_split
 from dualclock.operators.selection import mutual_information, top_features
 from dualclock.plans.daily_table import (
     SCORED_FEATURES,

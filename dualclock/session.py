@@ -7,7 +7,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Largest number of rows a side table may hold before a join stops broadcasting it.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -99,20 +98,3 @@ def materialize(df: DataFrame) -> DataFrame:
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only after checking its row count.
-
-    ``small`` should be materialized (or cheap to count). Above ``max_rows`` the
-    join is left to a shuffle join, where AQE handles skewed keys.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
