@@ -481,9 +481,12 @@ def forecast_metrics_job(spark, d):
 
 def naive_forecast_metrics_job(spark, d, under_weight: float = 1.0):
     """Horizon errors of the week-old as-known amount (lag_7, backfilled) as the forecast."""
-    _, filled, corrected = _daily_inputs(spark, d)
-    test = feature_vectors(filled, corrected).filter(F.col("split") == "test").select("day", F.col("label").alias("actual"))
-    lag = fill_along(known_history_features(load_inputs(spark, d).txn), KNOWN_FEATURES).select(
+    inp = load_inputs(spark, d)
+    te = time_split(corrected_days(inp)).filter(F.col("split") == "test")
+    test = fill_along(te, ["corrected_accepted_fraud_amount"]).select(
+        "day", F.coalesce(F.col("corrected_accepted_fraud_amount"), F.lit(0.0)).alias("actual")
+    )
+    lag = fill_along(known_history_features(inp.txn), KNOWN_FEATURES).select(
         "day", F.coalesce(F.col("lag_7").cast("double"), F.lit(0.0)).alias("predicted")
     )
     return horizon_metrics(test.join(lag, "day", "left").fillna(0.0, subset=["predicted"]), under_weight=under_weight)
