@@ -51,10 +51,16 @@ def high_risk_threshold_approx(rates: DataFrame, q: float = 0.95, rel_err: float
 def high_risk_mcc(rates: DataFrame, q: float = 0.95, rel_err: float | None = None) -> DataFrame:
     """Flag groups whose rate is at least the ``q`` percentile of group rates (exact unless ``rel_err``)."""
     thr = high_risk_threshold_exact(rates, q) if rel_err is None else high_risk_threshold_approx(rates, q, rel_err)
-    return rates.crossJoin(F.broadcast(thr)).select(
+    # The threshold is one value, computed once as a scalar subquery.
+    threshold = thr.select(F.col("threshold").cast("double")).scalar()
+    return rates.select(
         "mcc",
         "mcc_fraud_rate",
-        F.col("threshold").cast("double").alias("threshold"),
+        threshold.alias("threshold"),
+    ).select(
+        "mcc",
+        "mcc_fraud_rate",
+        "threshold",
         F.when(F.col("mcc_fraud_rate") >= F.col("threshold"), 1).otherwise(0).cast("int").alias("is_high_risk_merchant"),
     )
 

@@ -33,10 +33,10 @@ def class_ids_for(classes: DataFrame, label: str) -> DataFrame:
 
 def count_label(detections: DataFrame, classes: DataFrame, label: str = "Surfer", min_conf: float = 0.1) -> DataFrame:
     """Per frame row: boxes above ``min_conf`` (strict) whose class is named ``label``; NULL list stays NULL."""
-    ids = F.broadcast(class_ids_for(classes, label))
+    ids = class_ids_for(classes, label).scalar()
     boxes = F.col("detections")
     n = F.size(F.filter(boxes, lambda b: (b["conf"] > F.lit(min_conf)) & F.array_contains(F.col("_ids"), b["class_id"])))
-    return detections.crossJoin(ids).select(
+    return detections.withColumn("_ids", ids).select(
         "frame_id", "camera_id", "frame_ts", F.when(boxes.isNotNull(), n).cast("int").alias("surfers")
     )
 

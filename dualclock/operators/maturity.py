@@ -72,25 +72,27 @@ def corrected_target(
     negative age); ``"step"`` takes the nearest smaller delay. An empty curve
     gives NULLs. The curve is a few hundred rows, so it is broadcast.
     """
-    top = curve.agg(F.max("delay_days").alias("_max_delay"))
+    if lookup not in ("exact", "step"):
+        raise ValueError(f"unknown lookup {lookup!r}")
+    max_delay = curve.select(F.max("delay_days").cast("int")).scalar()
     age_raw = F.datediff(F.lit(as_of), F.col("day"))
-    aged = daily.crossJoin(F.broadcast(top)).withColumn(
+    aged = daily.withColumn(
         "days_since_transaction",
-        F.when(F.col("_max_delay").isNotNull(), F.least(age_raw, F.col("_max_delay").cast("int"))).cast("int"),
+        F.when(max_delay.isNotNull(), F.least(age_raw, max_delay)).cast("int"),
     )
-    c = curve.select(F.col("delay_days").alias("_d"), (F.col("pct_labelled") / 100.0).alias("_f"))
-    if lookup == "exact":
-        joined = aged.join(F.broadcast(c), aged["days_since_transaction"] == c["_d"], "left").withColumnRenamed("_f", "correction_factor")
-    elif lookup == "step":
-        cand = aged.select("day", "days_since_transaction").join(
-            F.broadcast(c), F.col("_d") <= F.col("days_since_transaction"), "inner"
+    c = curve.select(F.col("delay_days").cast("int").alias("_d"), (F.col("pct_labelled") / 100.0).alias("_f"))
+    if lookup == "step":
+        # Spread each observed delay's factor over the missing delays up to the next observed one,
+        # so the lookup stays an equi-join on the age.
+        nxt = F.lead("_d").over(Window.orderBy("_d"))
+        c = c.withColumn("_next", nxt).select(
+            F.explode(F.sequence("_d", F.coalesce(F.col("_next") - 1, F.col("_d")))).alias("_d"), "_f"
         )
-        best = cand.groupBy("day").agg(F.max_by("_f", "_d").alias("correction_factor"))
-        joined = aged.join(best, "day", "left")
-    else:
-        raise ValueError(f"unknown lookup {lookup!r}")
+    joined = aged.join(F.broadcast(c), aged["days_since_transaction"] == c["_d"], "left").withColumnRenamed(
+        "_f", "correction_factor"
+    )
     corrected = F.col("fraud_amount_accepted").cast("double") / F.col("correction_factor")
     return joined.withColumn(
         "corrected_accepted_fraud_amount",
         F.when(F.col("correction_factor").isNotNull() & (F.col("correction_factor") != 0), corrected),
-    ).drop("_max_delay", "_d")
+    ).drop("_d")

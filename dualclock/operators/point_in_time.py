@@ -93,8 +93,11 @@ def as_known_daily(txn: DataFrame, max_lookback: int | None = None, keys: Sequen
         stop = F.date_add(F.col("day"), max_lookback)
         grid_src = starts.withColumn("stop", stop)
     else:
-        last = targets.groupBy(*keys).agg(F.max("target_day").alias("last_target"))
-        grid_src = _join_keys(starts, last, keys, [], "inner") if keys else starts.crossJoin(F.broadcast(last))
+        if keys:
+            last = targets.groupBy(*keys).agg(F.max("target_day").alias("last_target"))
+            grid_src = _join_keys(starts, last, keys, [], "inner")
+        else:
+            grid_src = starts.withColumn("last_target", targets.select(F.max("target_day")).scalar())
         grid_src = grid_src.withColumn("stop", F.col("last_target")).drop("last_target")
     grid = (
         grid_src.filter(F.col("start") <= F.col("stop"))

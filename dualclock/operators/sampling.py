@@ -60,9 +60,14 @@ def horizon_rows(test_days: DataFrame, horizons: Sequence[int] = (1, 7, 30), day
     """(horizon, position, day) for the first ``h`` test days of each horizon that fits."""
     w = Window.orderBy(day_col)
     numbered = test_days.select(day_col).withColumn("position", F.row_number().over(w).cast("int"))
-    total = numbered.agg(F.count(F.lit(1)).alias("_n"))
-    hs = numbered.sparkSession.createDataFrame([(int(h),) for h in horizons], "horizon int")
-    ok = hs.crossJoin(total).filter(F.col("horizon") <= F.col("_n")).select("horizon")
-    return numbered.crossJoin(F.broadcast(ok)).filter(F.col("position") <= F.col("horizon")).select(
-        "horizon", "position", F.col(day_col).alias("day")
+    # A horizon longer than the test period is dropped; each row joins every horizon it falls within.
+    total = numbered.select(F.count(F.lit(1))).scalar()
+    hs = F.array(*[F.lit(int(h)) for h in horizons])
+    return (
+        numbered.withColumn("_n", total)
+        .select(
+            F.explode(F.filter(hs, lambda h: (h <= F.col("_n")) & (F.col("position") <= h))).alias("horizon"),
+            "position",
+            F.col(day_col).alias("day"),
+        )
     )
