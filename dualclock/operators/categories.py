@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dualclock.functions.labels import fraud_label
 from dualclock.functions.numeric import ratio_half_up
+from dualclock.session import materialize
 
 
 def mcc_fraud_rate(train: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def high_risk_mcc(rates: DataFrame, q: float = 0.95, rel_err: float | None = Non
 
 def mcc_risk_profile(train: DataFrame, q: float = 0.95, rel_err: float | None = None) -> DataFrame:
     """The fitted category table: rate, risk rank and high-risk flag per training mcc group."""
-    rates = mcc_fraud_rate(train)
+    # One row per category, read three times below, so it is computed from the training rows once.
+    rates = materialize(mcc_fraud_rate(train))
     ranked = mcc_risk_rank(rates)
     flags = high_risk_mcc(rates, q, rel_err).select("mcc", "is_high_risk_merchant")
     return ranked.join(flags, ranked["mcc"].eqNullSafe(flags["mcc"]), "inner").select(

@@ -23,6 +23,7 @@ from dualclock.functions.calendar import day_encodings, is_weekend
 from dualclock.functions.codes import RESPONSE_CODE_FLAGS, is_remote
 from dualclock.functions.labels import with_targets
 from dualclock.functions.numeric import ratio_half_up
+from dualclock.session import materialize
 
 MONEY = "decimal(28,2)"
 
@@ -266,7 +267,9 @@ def daily_measures(
     from dualclock.operators.merchants import merchant_table
 
     rows = _prepare(txn)
-    dmm = day_merchant_mcc(rows)
+    # The merchant table and both profile families read these sums; storing them once keeps the
+    # transactions to one pass for all of them instead of one pruned scan per reader.
+    dmm = materialize(day_merchant_mcc(rows))
     if merchants is None:
         merchants = merchant_table(rows, day_merchant=dmm)
     d = assemble_daily(
