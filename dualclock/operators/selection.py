@@ -67,7 +67,6 @@ def mutual_information(
     long = long.withColumn("fid", fid[F.col("feature")])
 
     by_f = Window.partitionBy("feature")
-    all_rows = Window.partitionBy()
 
     def scaled(c: str, w: Window) -> Column:
         sd = F.stddev_pop(F.col(c)).over(w)
