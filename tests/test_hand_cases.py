@@ -184,3 +184,31 @@ def test_throttle_example(spark, seconds, kept):
         out = sorted(throttle_frames(df, chunk_seconds=chunk).collect(), key=lambda r: r["seq"])
         assert [int((r["frame_ts"] - t0).total_seconds()) for r in out] == kept
         assert [r["seq"] for r in out] == list(range(len(kept)))
+
+
+def test_step_lookup_matches_brute_force(spark):
+    # A curve that starts at delay 2 and has gaps; days run past the as-of date, so some ages are negative.
+    curve_rows = [(2, 40.0), (3, 55.0), (7, 80.0), (8, 90.0), (12, 100.0)]
+    curve = spark.createDataFrame(curve_rows, "delay_days long, pct_labelled double")
+    as_of = dt.date(2024, 3, 1)
+    days = [as_of - dt.timedelta(days=a) for a in range(-3, 20)]
+    daily = spark.createDataFrame([(d, Decimal("12.00")) for d in days], "day date, fraud_amount_accepted decimal(28,2)")
+
+    def expected(day):
+        age = min((as_of - day).days, max(d for d, _ in curve_rows))
+        below = [(d, p) for d, p in curve_rows if d <= age]
+        if not below:
+            return age, None
+        return age, max(below)[1] / 100.0
+
+    got = {r["day"]: (r["days_since_transaction"], r["correction_factor"]) for r in corrected_target(daily, curve, as_of=as_of, lookup="step").collect()}
+    assert len(got) == len(days)
+    for d in days:
+        age, factor = expected(d)
+        assert got[d][0] == age
+        assert (got[d][1] is None and factor is None) or got[d][1] == pytest.approx(factor)
+
+    empty = spark.createDataFrame([], "delay_days long, pct_labelled double")
+    out = corrected_target(daily, empty, as_of=as_of, lookup="step").collect()
+    assert len(out) == len(days)
+    assert all(r["days_since_transaction"] is None and r["corrected_accepted_fraud_amount"] is None for r in out)
