@@ -48,7 +48,7 @@ def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, mode: str = "appe
 
 
 def surfer_counts_stream(detections: DataFrame, classes: DataFrame, label: str = "Surfer", min_conf: float = 0.1) -> DataFrame:
-    """Per detected frame, boxes of ``label`` above ``min_conf``; a stream joined to the static class table."""
+    """Per detected frame, boxes of ``label`` above ``min_conf``; the class ids come from the static class table as one value."""
     ids = class_ids_for(classes, label).scalar()
     boxes = F.col("detections")
     n = F.size(F.filter(boxes, lambda b: (b["conf"] > F.lit(min_conf)) & F.array_contains(F.col("_ids"), b["class_id"])))
