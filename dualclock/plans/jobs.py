@@ -234,6 +234,7 @@ def txn_enrichment_job(spark, d):
     p = profile.select(F.col("mcc").alias("_c"), "fraud_risk_rank", "is_high_risk_merchant")
     # The fitted category table has one row per training category code: a few thousand rows at most.
     rows = rows.join(F.broadcast(p), F.col("mcc") == F.col("_c"), "left")
+    # The cancellation counts have one row per calendar date, bounded by the calendar.
     rows = rows.join(F.broadcast(cancels.withColumnRenamed("cancelled_count", "daily_cancelled_count")), "day", "left")
     return rows.select(
         "id",
