@@ -31,6 +31,10 @@ def parse_ranks(data: bytes) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
+#: About as many bytes of text share one vocabulary; it bounds a task's memory.
+_CHARS = 12_000_000
+
+
 class Vocabulary:
     """Tokens with, for every two tokens that join to a third, the rank of that third."""
 
@@ -189,8 +193,10 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            found, starts = encode_texts(_vocabulary(tokens), texts.to_pylist())
-            return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found, pa.int32()))
+            rows = max(1, int(len(texts) * _CHARS / max(1, texts.nbytes)))
+            parts = [encode_texts(_vocabulary(tokens), texts[k : k + rows].to_pylist()) for k in range(0, len(texts), rows)]
+            lists = [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found, pa.int32())) for found, starts in parts]
+            return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *lists])
 
         return ids(text)
 

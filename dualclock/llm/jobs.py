@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dualclock.llm.bpe import ByteBpe
 from dualclock.llm.language import LanguageId
+from dualclock.llm.repeats import remove_repeats
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +44,9 @@ def document_language_job(spark: SparkSession, folder: str) -> DataFrame:
     language = LanguageId(spark, docs.where(~held_out()))
     guess = docs.select("doc_id", held_out().alias("held_out"), language.predict("text").alias("guess"))
     return guess.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), F.col("guess.score").alias("score"))
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every stretch of 13 or more words that an earlier document has; returns word counts and a digest of what is left."""
+    cut = remove_repeats(read_documents(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
