@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dualclock.llm.bpe import ByteBpe
 from dualclock.llm.language import LanguageId
+from dualclock.llm.near_duplicates import near_duplicate_classes
 from dualclock.llm.repeats import remove_repeats
 
 
@@ -50,3 +51,8 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every stretch of 13 or more words that an earlier document has; returns word counts and a digest of what is left."""
     cut = remove_repeats(read_documents(spark, folder))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document, named by the smallest id in it."""
+    return near_duplicate_classes(read_documents(spark, folder))
