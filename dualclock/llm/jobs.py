@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from dualclock.llm.bpe import ByteBpe
 from dualclock.llm.language import LanguageId
+from dualclock.llm.mixing import mix_sources
 from dualclock.llm.near_duplicates import near_duplicate_classes
+from dualclock.llm.pages import extract_main_text
 from dualclock.llm.repeats import remove_repeats
 
 
@@ -56,3 +58,14 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document, named by the smallest id in it."""
     return near_duplicate_classes(read_documents(spark, folder))
+
+
+def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 150 % of the corpus takes from each document, with sources weighing 3, 1, 2, 3, 1, 2, ..."""
+    parts = mix_sources(read_documents(spark, folder))
+    return parts.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+
+
+def page_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return extract_main_text(spark.read.parquet(f"{folder}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
