@@ -12,6 +12,7 @@ from dualclock.llm.language import LanguageId
 from dualclock.llm.mixing import mix_sources
 from dualclock.llm.near_duplicates import near_duplicate_classes
 from dualclock.llm.pages import extract_main_text
+from dualclock.llm.personal_data import KINDS, personal_spans
 from dualclock.llm.repeats import remove_repeats
 
 
@@ -69,3 +70,15 @@ def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 def page_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length."""
     return extract_main_text(spark.read.parquet(f"{folder}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict patterns' spans, and all spans as text."""
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = read_documents(spark, folder).select("doc_id", personal_spans("text").alias("found"))
+    found = found.withColumn("base", F.filter("found", lambda s: s["base"]))
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("found").alias("spans"))
