@@ -13,6 +13,7 @@ from dualclock.llm.mixing import mix_sources
 from dualclock.llm.near_duplicates import near_duplicate_classes
 from dualclock.llm.pages import extract_main_text
 from dualclock.llm.personal_data import KINDS, personal_spans
+from dualclock.llm.quality import document_quality
 from dualclock.llm.repeats import remove_repeats
 
 
@@ -82,3 +83,8 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     found = found.withColumn("base", F.filter("found", lambda s: s["base"]))
     counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is worth keeping."""
+    return document_quality(read_documents(spark, folder))
