@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dualclock.llm.bpe import ByteBpe
+from dualclock.llm.fingerprints import edit_fingerprints
 from dualclock.llm.language import LanguageId
+from dualclock.llm.licenses import find_licenses
 from dualclock.llm.mixing import mix_sources
 from dualclock.llm.near_duplicates import near_duplicate_classes
 from dualclock.llm.pages import extract_main_text
@@ -88,3 +90,15 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is worth keeping."""
     return document_quality(read_documents(spark, folder))
+
+
+def edit_fingerprint_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit, and how alike they are."""
+    return edit_fingerprints(read_documents(spark, folder)).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def license_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and texts in every document, with how much of them is there and where."""
+    return read_documents(spark, folder).select("doc_id", find_licenses("text").alias("licenses"))
