@@ -22,8 +22,8 @@ SHINGLE_WORDS = 5
 #: At similarity 0.8 a pair agrees on at least one of 20 bands of 4 lanes in all but 3 of 100,000 cases.
 BANDS, LANES = 20, 4
 
-#: Every further round compares a band's documents with this many times more leaders.
-_MORE_LEADERS = 6
+#: Documents of a band that are still apart are compared with so many that follow in the order of their other bands.
+_NEIGHBOURS = 4
 
 _SKETCH = StructType([StructField("bag", ArrayType(LongType())), StructField("bands", ArrayType(LongType()))])
 
@@ -134,35 +134,33 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     with equal bags are one from the start. A document without words, or with a null id, is a class of its own (a null id
     has a null class). Rows that repeat an id are in one class.
 
-    Documents that agree on a band are first compared with one of them, their leader, which joins most groups of copies
-    at once. Only bands that still hold several classes go on, with more leaders each round and no comparisons inside a
-    class, until every document of such a band has been a leader. So no link between documents that share a band is lost.
+    Pairs grow with the documents, never with the square of a group. All documents that agree on a band are compared with one
+    of them, their leader, which joins most groups of copies at once. Where a band still holds several classes, its documents
+    are put in the order of their other bands, which brings the most alike together, and compared with the next ones and with
+    a second leader. Two documents of one class need no link of their own.
     """
     sketch = materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", _sketch("text").alias("s")).select("doc_id", "s.*"))
     bags = materialize(sketch.where(F.col("bag").isNotNull()).groupBy("bag").agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands")))
-    bands = bags.select("id", F.posexplode("bands").alias("band", "hash"))
+    other = [F.get("bands", (F.col("band") + k) % BANDS).alias(f"next_{k}") for k in (1, 2)]
+    bands = bags.select("id", "bands", F.posexplode("bands").alias("band", "hash")).select("id", "band", "hash", *other)
     leaders = bands.groupBy("band", "hash").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     bands = materialize(bands.join(leaders, ["band", "hash"]))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(bands.select("id").distinct(), "id")
     texts = materialize(texts.groupBy("id").agg(F.min("text").alias("text")))
 
     links = materialize(_similar(bands.where("id != leader").select("leader", "id"), texts, threshold))
+    labelled = _label(bands.where("size > 2"), components(links))
+    apart = labelled.groupBy("band", "hash").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    labelled = labelled.join(apart.select("band", "hash"), ["band", "hash"])
+    order = Window.partitionBy("band", "hash").orderBy("next_1", "next_2", "id")
+    member = F.struct("id", "class")
+    nearby = [F.lead(member, k).over(order) for k in range(1, _NEIGHBOURS + 1)]
+    second = F.first(member).over(order)
+    pairs = labelled.select("id", "class", "leader", F.array(second, *nearby).alias("near"))
+    pairs = pairs.withColumn("near", F.explode("near"))
+    pairs = pairs.where((F.col("class") != F.col("near.class")) & (F.col("near.id") != F.col("leader")) & (F.col("id") != F.col("leader")))
+    links = materialize(links.union(_similar(pairs.select("id", "near.id"), texts, threshold)))
     classes = components(links)
-    tried, most = 0, _MORE_LEADERS
-    members = bands.select("band", "hash", "id")
-    while True:
-        labelled = _label(members.select("band", "hash", "id"), classes)
-        apart = labelled.groupBy("band", "hash").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
-        apart = apart.where((F.col("low") != F.col("high")) & (F.col("size") > max(2, tried))).select("band", "hash")
-        order = Window.partitionBy("band", "hash").orderBy(F.xxhash64("id"), "id")
-        members = materialize(labelled.join(apart, ["band", "hash"]).withColumn("rank", F.row_number().over(order)))
-        if members.isEmpty():
-            break
-        new = members.where(F.col("rank").between(tried + 1, most)).select("band", "hash", F.col("id").alias("leader"), F.col("class").alias("other"))
-        pairs = members.join(new, ["band", "hash"]).where(F.col("class") != F.col("other")).select("leader", "id")
-        links = materialize(links.union(_similar(pairs, texts, threshold)))
-        classes = components(links)
-        tried, most = most, most * _MORE_LEADERS
     of_bag = _label(bags.select("bag", "id"), classes).select("bag", "class")
     found = sketch.select("doc_id", "bag").join(of_bag, "bag", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
     return found.union(docs.where(F.col("doc_id").isNull()).select("doc_id", F.col("doc_id").alias("class_id")))
@@ -170,7 +168,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ids whose texts are similar enough, each once, as columns a and b."""
-    pairs = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")).distinct()
+    pairs = pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.where(bag_similarity("text_a", "text_b") >= threshold).select("a", "b")
 
