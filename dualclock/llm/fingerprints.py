@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dualclock.session import DEFAULT_BROADCAST_ROWS
+
 #: Cells of a stored fingerprint; it opens for differences of up to about 15 paragraphs.
 CELLS = 24
 
@@ -156,6 +158,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     ranges = Window.orderBy("range")
     last = F.max("range").over(Window.partitionBy())
     firsts = firsts.select("first", F.coalesce(F.lag("range").over(ranges), last).alias("guest"))
+    if (high - low + 1) // width < DEFAULT_BROADCAST_ROWS:  # most ranges that there can be; beyond it, Spark joins by shuffle
+        firsts = F.broadcast(firsts)
     rows = placed.join(firsts, placed["order"] == firsts["first"], "left")
     places = F.array_compact(F.array(F.struct(F.col("range"), F.lit(0).alias("late")), F.when(F.col("guest").isNotNull(), F.struct(F.col("guest").alias("range"), F.lit(1).alias("late")))))
     rows = rows.select("doc_id", "order", "text", paragraph_digests(F.col("text")).alias("digests"), F.explode(places).alias("place"))
