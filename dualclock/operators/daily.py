@@ -111,7 +111,7 @@ def merchant_daily(
     """Per day: distinct merchants, watched-merchant amounts and, with a merchant table, the size and new mix."""
     dm = dmm.groupBy("day", "merchant_name").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
     name = F.col("merchant_name")
-    low = F.lower(name)
+    low = F.lower(F.translate(name, "\u0130\u03a3", "i\u03c3"))  # these two lower to more, or to other, letters inside words
     aggs = [F.count(name).alias("unique_merchants")]
     for col, s in substrings:
         aggs.append(F.coalesce(F.sum(F.when(low.contains(F.lit(s)), F.col("amount"))), _zero()).cast(MONEY).alias(col))

@@ -112,7 +112,7 @@ def crop_zoom_image(data: bytes, h: int, w: int, c: int, box: tuple[int, int, in
     img = np.frombuffer(data, dtype=np.uint8).reshape(h, w, c)
     part = img[y1:y2, x1:x2]
     if part.size == 0:
-        return bytes(data)
+        raise ValueError(f"the crop {box} holds no pixel of a {h} x {w} image")
     return resize_bicubic(part, h, w).tobytes()
 
 
@@ -174,7 +174,8 @@ CHOICE_SCHEMA = "camera_id long, chunk long, cand int, seq0 long"
 def throttle_frames(frames: DataFrame, min_gap_seconds: float = 5.0, chunk_seconds: int = 3600) -> DataFrame:
     """Per camera keep a frame when ``min_gap`` has passed since the last kept one; number kept frames from 0.
 
-    Each decision depends on the last kept frame, so the scan is sequential
+    A frame id that occurs more than once counts at its earliest time. Each
+    decision depends on the last kept frame, so the scan is sequential
     per camera. It is split into fixed time chunks that run in parallel: the
     state entering a chunk only decides which of the frames in its first
     ``min_gap`` is kept first, so each chunk reports, for every such entry
@@ -187,8 +188,9 @@ def throttle_frames(frames: DataFrame, min_gap_seconds: float = 5.0, chunk_secon
     ship_package(frames.sparkSession)
     gap = int(round(min_gap_seconds * 1_000_000))
     rows = (
-        frames.select("camera_id", "frame_id", "frame_ts")
-        .dropDuplicates(["camera_id", "frame_id", "frame_ts"])
+        frames.groupBy("frame_id")
+        .agg(F.min(F.struct("frame_ts", "camera_id")).alias("first"))
+        .select("first.camera_id", "frame_id", "first.frame_ts")
         .withColumn("chunk", F.floor(wall_epoch_seconds(F.col("frame_ts")) / F.lit(int(chunk_seconds))).cast("long"))
     )
 
@@ -264,17 +266,18 @@ def frame_file_name(seq) -> F.Column:
 
 def kept_frames(frames: DataFrame, kept: DataFrame, crop=DEFAULT_CROP) -> DataFrame:
     """Kept frames with their image cropped and zoomed and their file name."""
-    images = frames.select("frame_id", "image").dropDuplicates(["frame_id"])
-    j = kept.join(images, "frame_id", "inner")
+    # Only kept frames bring their pixels to the step that removes repeated rows.
+    j = frames.select("frame_id", "frame_ts", "camera_id", "image").join(kept, ["frame_id", "frame_ts", "camera_id"]).dropDuplicates(["frame_id"])
     zoomed = crop_zoom(j.select("camera_id", "seq", "frame_id", "frame_ts", "image"), *crop)
     return zoomed.withColumn("file_name", frame_file_name(F.col("seq")))
 
 
-def detect_objects(frames: DataFrame, detector: Callable[[np.ndarray], list[tuple]], model_version: str = "custom") -> DataFrame:
+def detect_objects(frames: DataFrame, detector: Callable[[np.ndarray], list[tuple]], model_version: str = "custom", skip_errors: bool = False) -> DataFrame:
     """Run a caller-supplied detector on every frame; it maps an (h, w, c) uint8 array to boxes.
 
     A box is ``(class_id, conf, x1, y1, x2, y2)``. The detector runs once per
-    Arrow batch inside the tasks; a detector that raises gives a NULL list.
+    Arrow batch inside the tasks. A detector that raises fails the job; with
+    ``skip_errors`` that frame gets a NULL list instead.
     """
     ship_package(frames.sparkSession)
     schema = T.StructType(
@@ -298,6 +301,8 @@ def detect_objects(frames: DataFrame, detector: Callable[[np.ndarray], list[tupl
                         for b in detector(arr)
                     ]
                 except Exception:
+                    if not skip_errors:
+                        raise
                     boxes = None
                 out.append(boxes)
             yield pd.DataFrame(

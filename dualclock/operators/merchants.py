@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dualclock.session import DEFAULT_BROADCAST_ROWS
+from dualclock.session import DEFAULT_BROADCAST_ROWS, materialize
 
 
 def day_merchant_totals(txn: DataFrame) -> DataFrame:
@@ -122,6 +122,10 @@ def attach_per_row(
         .withColumn("_row_salt", F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(row_hash, F.col("_salts"))).cast("int"))
         .drop("_m", "_salts")
     )
+    if not null_safe:
+        # Rows without a merchant match nothing, so they can go anywhere: spread them by their hash.
+        spread = F.pmod(row_hash, F.lit(1024)).cast("int")
+        keyed = keyed.withColumn("_row_salt", F.when(F.col("merchant_name").isNull(), spread).otherwise(F.col("_row_salt")))
     cond = cond_key & (F.col("_row_salt") == F.col("_side_salt"))
     return keyed.join(side_salted, cond, "left").drop("_m", "_row_salt", "_side_salt")
 
@@ -130,7 +134,7 @@ def merchant_first_seen(txn: DataFrame, merchants: DataFrame | None = None) -> D
     """Per transaction: the first date its merchant appears in ``txn`` and whether the row is on it."""
     day = F.to_date("transaction_datetime")
     rows = txn.select("id", "merchant_name", day.alias("day"))
-    merchants = merchants if merchants is not None else merchant_stats(day_merchant_totals(txn))
+    merchants = merchants if merchants is not None else materialize(merchant_stats(day_merchant_totals(txn)))
     out = attach_per_row(rows, merchants, ["first_seen_date"], null_safe=True)
     return out.select(
         "id",

@@ -3,8 +3,8 @@
 The estimator is the nearest-neighbour one of Kraskov, Stoegbauer and
 Grassberger (Phys. Rev. E 69, 066138, 2004) with ``k`` neighbours in the
 max-norm. Each feature and the target are scaled to unit (population)
-variance and receive a deterministic jitter far below the scale, so ties
-break the same way on every run. With ``H`` the harmonic numbers,
+variance and receive independent jitter far below the scale, a fixed function
+of the date, so ties break the same way on every run. With ``H`` the harmonic numbers,
 
     MI = max(0, H(n - 1) + H(k - 1) - mean(H(nx) + H(ny)))
 
@@ -33,17 +33,14 @@ EULER_GAMMA = 0.5772156649015329
 SMALL_HARMONIC = [0.0, 1.0, 1.5, 11 / 6, 25 / 12, 137 / 60, 49 / 20, 363 / 140]
 
 
-def _uniform(day: Column, salt: Column) -> Column:
-    """A reproducible value in (0, 1) from the date and a salt, by integer arithmetic only."""
-    h = F.pmod(F.unix_date(day).cast("long") * F.lit(7919) + salt.cast("long") * F.lit(104729) + F.lit(12345), F.lit(1000003))
-    return (h.cast("double") + F.lit(0.5)) / F.lit(1000003.0)
+# Scores are means over this many draws of the jitter, which steadies columns with many ties.
+DRAWS = 16
 
 
-def _jitter(day: Column, salt: Column) -> Column:
-    """A reproducible standard-normal draw (Box-Muller on two integer-hash uniforms)."""
-    u1 = _uniform(day, salt * 2 + 1)
-    u2 = _uniform(day, salt * 2 + 2)
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * 3.141592653589793) * u2)
+def _jitter(day: Column, series: Column) -> Column:
+    """Reproducible values between -1 and 1 from the date, one for each draw, independent for each series."""
+    hashes = [F.pmod(F.xxhash64(day, series, F.lit(draw)), F.lit(2**40)) for draw in range(DRAWS)]
+    return F.array(*[h / F.lit(float(2**39)) - 1 for h in hashes])
 
 
 def mutual_information(
@@ -56,15 +53,12 @@ def mutual_information(
 ) -> DataFrame:
     """One row per feature: ``feature``, ``mi_score`` (nats) against ``target``, over all rows of ``table``."""
     feats = list(features)
-    idx = {f: i for i, f in enumerate(feats)}
     base = table.select(
         F.col(day_col).alias("day"),
         F.col(target).cast("double").alias("y"),
         *[F.col(f).cast("double").alias(f) for f in feats],
     )
     long = base.unpivot(["day", "y"], feats, "feature", "x")
-    fid = F.create_map(*[a for f in feats for a in (F.lit(f), F.lit(idx[f]))])
-    long = long.withColumn("fid", fid[F.col("feature")])
 
     by_f = Window.partitionBy("feature")
 
@@ -73,16 +67,19 @@ def mutual_information(
         return F.col(c) / F.when((sd.isNull()) | (sd == 0), F.lit(1.0)).otherwise(sd)
 
     long = long.withColumn("xs", scaled("x", by_f)).withColumn("ys", scaled("y", by_f))
-    long = long.withColumn(
-        "xs", F.col("xs") + F.lit(noise) * F.greatest(F.lit(1.0), F.avg(F.abs("xs")).over(by_f)) * _jitter(F.col("day"), F.col("fid") + 1)
-    ).withColumn(
-        "ys", F.col("ys") + F.lit(noise) * F.greatest(F.lit(1.0), F.avg(F.abs("ys")).over(by_f)) * _jitter(F.col("day"), F.lit(0))
-    )
-    pts = long.select("feature", "xs", "ys")
+    for c in ("xs", "ys"):
+        long = long.withColumn(f"{c}_size", F.lit(noise) * F.greatest(F.lit(1.0), F.avg(F.abs(c)).over(by_f)))
+
+    def jittered(c: str, series: Column) -> Column:
+        return F.transform(_jitter(F.col("day"), series), lambda j: F.col(c) + j * F.col(f"{c}_size"))
+
+    pts = long.select("feature", jittered("xs", F.col("feature")).alias("xs"), jittered("ys", F.lit("")).alias("ys"))
     ship_package(table.sparkSession)
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"feature": [pdf["feature"].iloc[0]], "mi_score": [ksg_mi(pdf["xs"].to_numpy(), pdf["ys"].to_numpy(), k)]})
+        x, y = np.stack(pdf["xs"]), np.stack(pdf["ys"])
+        draws = [ksg_mi(x[:, i], y[:, i], k) for i in range(DRAWS)]
+        return pd.DataFrame({"feature": [pdf["feature"].iloc[0]], "mi_score": [float(np.mean(draws))]})
 
     return pts.groupBy("feature").applyInPandas(score, "feature string, mi_score double")
 

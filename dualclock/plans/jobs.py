@@ -10,7 +10,6 @@ checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -433,51 +432,28 @@ def feature_vectors_job(spark, d):
     return feature_vectors(filled, corrected)
 
 
-_SEARCH_LOCK = threading.RLock()
-_SEARCHES: dict = {}
-
-
-def _search(spark, d):
-    """Design rows and grid-search results for a folder, computed once per application."""
-    key = (spark.sparkContext.applicationId, d)
-    with _SEARCH_LOCK:
-        if key not in _SEARCHES:
-            _, filled, corrected = _daily_inputs(spark, d)
-            rows = materialize(feature_vectors(filled, corrected, with_folds=True))
-            train = rows.filter(F.col("split") == "train")
-            results = materialize(grid_search(train))
-            _SEARCHES[key] = (rows, results)
-        return _SEARCHES[key]
+def forest_search(spark, d) -> tuple[DataFrame, DataFrame]:
+    """Design rows and grid-search results for a folder; the jobs below take them instead of searching again."""
+    _, filled, corrected = _daily_inputs(spark, d)
+    rows = materialize(feature_vectors(filled, corrected, with_folds=True))
+    return rows, materialize(grid_search(rows.filter(F.col("split") == "train")))
 
 
 def forest_grid_search_job(spark, d):
-    return _search(spark, d)[1]
-
-
-_FITS: dict = {}
+    return forest_search(spark, d)[1]
 
 
-def _fit_predict(spark, d):
-    """Refit the chosen setting and store model and predictions, once per application and folder."""
-    key = (spark.sparkContext.applicationId, d)
-    with _SEARCH_LOCK:
-        if key not in _FITS:
-            rows, results = _search(spark, d)
-            model = fit_forest(rows.filter(F.col("split") == "train"), best_setting(results))
-            save_model(model, output_dir(spark, "forest_model"))
-            pred = predict(model, rows.filter(F.col("split") == "test"))
-            _FITS[key] = _stored(spark, pred, "predictions")
-        return _FITS[key]
-
-
-def forest_fit_predict_job(spark, d):
+def forest_fit_predict_job(spark, d, search: tuple[DataFrame, DataFrame] | None = None):
     """Refit the best setting on all training rows; write the model and the test predictions."""
-    return _fit_predict(spark, d)
+    rows, results = search or forest_search(spark, d)
+    model = fit_forest(rows.filter(F.col("split") == "train"), best_setting(results))
+    save_model(model, output_dir(spark, "forest_model"))
+    return _stored(spark, predict(model, rows.filter(F.col("split") == "test")), "predictions")
 
 
-def forecast_metrics_job(spark, d):
+def forecast_metrics_job(spark, d, search: tuple[DataFrame, DataFrame] | None = None):
     """Horizon errors of the forest's test predictions, written once."""
-    return _stored(spark, horizon_metrics(_fit_predict(spark, d)), "forecast_metrics")
+    return _stored(spark, horizon_metrics(forest_fit_predict_job(spark, d, search)), "forecast_metrics")
 
 
 def naive_forecast_metrics_job(spark, d, under_weight: float = 1.0):
@@ -558,27 +534,32 @@ def read_frames_stream_job(spark, d):
     """Replay the frame table as a stream into a Parquet sink, twice: the second run resumes and adds nothing."""
     out = output_dir(spark, "frames_stream")
     for _ in range(2):
-        st.run_to_sink(st.read_frames(spark, d, file_glob="camera_frames.parquet"), f"{out}/data", f"{out}/checkpoint")
+        st.run_to_sink(st.read_table_stream(spark, table_path(d, "camera_frames"), FRAMES_SCHEMA), f"{out}/data", f"{out}/checkpoint")
     return spark.read.schema(FRAMES_SCHEMA).parquet(f"{out}/data")
 
 
 def live_surfer_count_stream_job(spark, d):
     out = output_dir(spark, "surfer_counts")
-    dets = st.read_stream(spark, d, DETECTIONS_SCHEMA, file_glob="frame_detections.parquet")
+    dets = st.read_table_stream(spark, table_path(d, "frame_detections"), DETECTIONS_SCHEMA)
     for _ in range(2):
         st.run_to_sink(st.surfer_counts_stream(dets, _classes(spark, d)), f"{out}/data", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/data").select("frame_id", "camera_id", "frame_ts", "surfers")
 
 
+def _kept_stream(spark, d, out: str) -> str:
+    """Throttle the frame table as a stream and return the folder of the kept frames."""
+    frames = st.read_table_stream(spark, table_path(d, "camera_frames"), FRAMES_SCHEMA)
+    st.run_to_sink(st.throttle_stream(frames), f"{out}/kept", f"{out}/checkpoint")
+    return f"{out}/kept"
+
+
 def throttle_frames_stream_job(spark, d):
-    out = output_dir(spark, "throttle_stream")
-    kept = st.throttle_stream(st.read_frames(spark, d, file_glob="camera_frames.parquet"))
-    st.run_to_sink(kept.drop("image"), f"{out}/data", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/data")
+    return spark.read.parquet(_kept_stream(spark, d, output_dir(spark, "throttle_stream")))
 
 
 def frame_collector_stream_job(spark, d):
+    """Throttle without pixels first, then crop, zoom and store the images of the kept frames."""
     out = output_dir(spark, "collector_stream")
-    kept = st.zoom_and_name(st.throttle_stream(st.read_frames(spark, d, file_glob="camera_frames.parquet")))
-    st.run_to_sink(kept, f"{out}/data", f"{out}/checkpoint")
+    kept = st.read_stream(spark, _kept_stream(spark, d, out), st.KEPT_STREAM_SCHEMA)
+    st.collect_frames(kept, _frames(spark, d), f"{out}/data", f"{out}/checkpoint_images")
     return spark.read.parquet(f"{out}/data").select("camera_id", "seq", "frame_id", "file_name", F.col("image.height").alias("height"), F.col("image.width").alias("width"))

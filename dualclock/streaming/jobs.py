@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dualclock.operators.frames import DEFAULT_CROP, class_ids_for, crop_zoom_image, frame_file_name
+from dualclock.operators.frames import DEFAULT_CROP, class_ids_for, frame_file_name, kept_frames
 from dualclock.session import ship_package
-from dualclock.sources.tables import DETECTIONS_SCHEMA, FRAMES_SCHEMA, IMAGE_TYPE
+from dualclock.sources.tables import DETECTIONS_SCHEMA, FRAMES_SCHEMA
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -31,6 +31,15 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return r.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a stream, whether it is stored as one file or as a folder of part files."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
+        return read_stream(spark, folder, schema, name, max_files)  # a stream source must be a folder
+    return read_stream(spark, path, schema, None, max_files)
+
+
 def read_frames(spark: SparkSession, folder: str, streaming: bool = True, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Camera frames from a folder, as a batch or as a stream."""
     if streaming:
@@ -63,7 +72,6 @@ KEPT_STREAM_SCHEMA = T.StructType(
         T.StructField("seq", T.IntegerType()),
         T.StructField("frame_id", T.LongType()),
         T.StructField("frame_ts", T.TimestampNTZType()),
-        T.StructField("image", IMAGE_TYPE),
     ]
 )
 STATE_SCHEMA = T.StructType([T.StructField("last_us", T.LongType()), T.StructField("next_seq", T.LongType())])
@@ -75,14 +83,15 @@ def throttle_stream(frames: DataFrame, min_gap_seconds: float = 5.0) -> DataFram
     Within a micro-batch frames are taken in (frame_ts, frame_id) order. The
     first frame a camera ever sends starts its clock and is not kept; a frame
     older than the last kept one arrives too late and is skipped, so the stream
-    equals the batch result when files arrive in time order.
+    equals the batch result when files arrive in time order. Pixels stay out of
+    the state and the shuffle; ``collect_frames`` fetches them for kept frames.
     """
     ship_package(frames.sparkSession)
     gap = int(round(min_gap_seconds * 1_000_000))
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates(subset=["frame_id", "frame_ts"]).sort_values(["frame_ts", "frame_id"], kind="mergesort")
+        pdf = pdf.sort_values(["frame_ts", "frame_id"], kind="mergesort").drop_duplicates(subset=["frame_id"])
         t = pdf["frame_ts"].values.astype("datetime64[us]").astype(np.int64)
         if state.exists:
             last, seq = state.get
@@ -103,46 +112,36 @@ def throttle_stream(frames: DataFrame, min_gap_seconds: float = 5.0) -> DataFram
                 "seq": np.asarray(seqs, dtype=np.int32),
                 "frame_id": sel["frame_id"].to_numpy(),
                 "frame_ts": sel["frame_ts"].to_numpy(),
-                "image": list(sel["image"]),
             }
         )
 
-    return frames.groupBy("camera_id").applyInPandasWithState(
+    return frames.select("camera_id", "frame_id", "frame_ts").groupBy("camera_id").applyInPandasWithState(
         step, KEPT_STREAM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def zoom_and_name(kept: DataFrame, crop=DEFAULT_CROP) -> DataFrame:
-    """Crop and zoom each kept frame and give it its file name (stateless, so it can follow the throttle)."""
-    ship_package(kept.sparkSession)
-    top, bottom, left, right = crop
-    schema = T.StructType(kept.schema.fields + [T.StructField("file_name", T.StringType())])
+def collect_frames(kept: DataFrame, frames: DataFrame, sink: str, checkpoint: str, crop=DEFAULT_CROP) -> None:
+    """Store the cropped and zoomed images of a stream of kept frames, taking pixels from the frame table.
+
+    Each micro-batch has a folder of its own below ``sink``, so a batch that runs again after a stop replaces itself.
+    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            imgs = []
-            for im in pdf["image"]:
-                h, w, c = int(im["height"]), int(im["width"]), int(im["nChannels"])
-                box = (int(np.floor(h * top)), int(np.floor(h * bottom)), int(np.floor(w * left)), int(np.floor(w * right)))
-                new = dict(im)
-                new["data"] = crop_zoom_image(im["data"], h, w, c, box)
-                imgs.append(new)
-            out = pdf.copy()
-            out["image"] = imgs
-            out["file_name"] = [f"frame_{int(s):04d}" for s in pdf["seq"]]
-            yield out
+    def store(batch: DataFrame, number: int) -> None:
+        kept_frames(frames, batch, crop).write.mode("overwrite").parquet(f"{sink}/batch={number}")
 
-    return kept.mapInPandas(run, schema)
+    query = kept.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 __all__ = [
     "DETECTIONS_SCHEMA",
     "FRAMES_SCHEMA",
     "frame_file_name",
+    "collect_frames",
     "read_frames",
     "read_stream",
+    "read_table_stream",
     "run_to_sink",
     "surfer_counts_stream",
     "throttle_stream",
-    "zoom_and_name",
 ]

@@ -10,6 +10,7 @@ import numpy as np
 
 from dualclock.operators.frames import count_label, crop_box, resize_bicubic, throttle_frames
 from dualclock.sources.tables import CLASSES_SCHEMA, DETECTIONS_SCHEMA, FRAMES_SCHEMA
+from dualclock.plans import jobs
 from dualclock.streaming import jobs as st
 
 
@@ -106,7 +107,30 @@ def test_throttle_stream_keeps_state_across_restarts(spark, tmp_path, data_root)
         for f in stage.glob("*.parquet"):
             shutil.copy(f, inbox / f"part{i}.parquet")
         kept = st.throttle_stream(st.read_frames(spark, str(inbox), streaming=True))
-        st.run_to_sink(kept.drop("image"), sink, ckpt)
+        st.run_to_sink(kept, sink, ckpt)
     got = sorted(tuple(r) for r in spark.read.parquet(sink).select("camera_id", "seq", "frame_id", "frame_ts").collect())
     want = sorted(tuple(r) for r in throttle_frames(frames).collect())
     assert got == want
+
+
+def test_stream_jobs_read_tables_of_one_file_and_of_many(spark, tmp_path, data_root):
+    """A folder of part files gives what the single file gives, and both equal the batch jobs."""
+    folder = f"{data_root}/sf0.001"
+    for name in ("camera_frames", "frame_detections", "detector_classes"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    ordered = lambda df: sorted(map(tuple, df.collect()))
+    for source in (folder, str(tmp_path)):
+        frames = jobs.read_frames_stream_job(spark, source).select("frame_id", "frame_ts")
+        assert ordered(frames) == ordered(spark.read.parquet(f"{folder}/camera_frames.parquet").select("frame_id", "frame_ts"))
+        assert jobs.live_surfer_count_stream_job(spark, source).count() == spark.read.parquet(f"{folder}/frame_detections.parquet").count()
+        kept = ordered(jobs.throttle_frames_stream_job(spark, source))
+        images = ordered(jobs.frame_collector_stream_job(spark, source))
+        assert [r[:3] for r in kept] == [r[:3] for r in images]
+        assert kept == ordered(jobs.throttle_frames_job(spark, folder))
+
+
+def test_a_repeated_frame_id_counts_once_at_its_earliest_time(spark):
+    start = dt.datetime(2025, 4, 1, 8)
+    rows = [(1, 0), (2, 6), (2, 13), (3, 12), (4, 18)]
+    frames = spark.createDataFrame([(i, 1, start + dt.timedelta(seconds=s)) for i, s in rows], "frame_id long, camera_id long, frame_ts timestamp_ntz")
+    assert [r.frame_id for r in throttle_frames(frames).orderBy("seq").collect()] == [2, 3, 4]

@@ -87,15 +87,16 @@ def test_detector_gives_one_list_per_frame(spark, folder):
 def test_forecast_laws(spark, data_root):
     # At sf0.01 most test days have no fraud at all, so the quality bar is checked on sf0.1.
     folder = f"{data_root}/sf0.1"
-    metrics = {r["horizon"]: r for r in jobs.forecast_metrics_job(spark, folder).collect()}
+    search = jobs.forest_search(spark, folder)
+    metrics = {r["horizon"]: r for r in jobs.forecast_metrics_job(spark, folder, search).collect()}
     assert set(metrics) == {1, 7, 30}
     for r in metrics.values():
         assert r["mae"] >= 0 and r["penalized_mae"] == pytest.approx(r["mae"])
-    pred = jobs.forest_fit_predict_job(spark, folder)
+    pred = jobs.forest_fit_predict_job(spark, folder, search)
     mae = pred.select(F.avg(F.abs(F.col("actual") - F.col("predicted")))).first()[0]
     zero = pred.select(F.avg(F.abs("actual"))).first()[0]
     assert mae < zero
-    lo, hi = jobs._search(spark, folder)[0].filter("split = 'train'").select(F.min("label"), F.max("label")).first()
+    lo, hi = search[0].filter("split = 'train'").select(F.min("label"), F.max("label")).first()
     assert all(lo - 1e-6 <= r["predicted"] <= hi + 1e-6 for r in pred.collect())
-    grid = jobs.forest_grid_search_job(spark, folder)
+    grid = search[1]
     assert grid.count() == 32 and grid.filter("is_best = 1").count() == 1

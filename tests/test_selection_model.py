@@ -68,3 +68,13 @@ def test_forest_beats_constant_forecast(spark):
     assert mae < 0.5 * base
     lo, hi = train.select(F.min("label"), F.max("label")).first()
     assert all(lo <= r["predicted"] <= hi for r in pred.collect())
+
+
+def test_constant_and_tied_columns_tell_nothing(spark):
+    """With most target values zero, neither a constant nor an unrelated, mostly zero column scores."""
+    start = dt.date(2023, 6, 1)
+    rng = np.random.default_rng(1)
+    rows = [(start + dt.timedelta(days=i), 5.0, float(rng.random() < 0.05), float(rng.random() < 0.1) * (1 + i)) for i in range(570)]
+    table = spark.createDataFrame(rows, "day date, constant double, rare double, y double")
+    scores = mutual_information(table, ["constant", "rare"], "y").collect()
+    assert all(r.mi_score < 0.05 for r in scores)
