@@ -469,7 +469,7 @@ SELECT frame_id, camera_id, frame_ts, CASE WHEN detections IS NULL THEN NULL ELS
 FROM d LEFT JOIN c USING (rid)"""
 
 THROTTLE_CTE = """
-f AS (SELECT DISTINCT camera_id, frame_id, frame_ts FROM camera_frames),
+f AS (SELECT arg_min(camera_id, frame_ts) AS camera_id, frame_id, min(frame_ts) AS frame_ts FROM camera_frames GROUP BY frame_id),
 o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY camera_id ORDER BY frame_ts, frame_id) AS rn FROM f),
 r AS (
   SELECT camera_id, rn, frame_ts AS last_ts, -1 AS seq, FALSE AS kept FROM o WHERE rn = 1
@@ -486,9 +486,9 @@ kept AS (SELECT o.camera_id, CAST(r.seq AS INTEGER) AS seq, o.frame_id, o.frame_
 THROTTLE_FRAMES_SQL = f"WITH RECURSIVE {THROTTLE_CTE} SELECT camera_id, seq, frame_id, frame_ts FROM kept"
 
 KEPT_FRAME_FILES_SQL = f"""WITH RECURSIVE {THROTTLE_CTE},
-img AS (SELECT DISTINCT frame_id, image.height AS height, image.width AS width FROM camera_frames)
+img AS (SELECT DISTINCT frame_id, frame_ts, image.height AS height, image.width AS width FROM camera_frames)
 SELECT kept.camera_id, kept.seq, kept.frame_id, printf('frame_%04d', kept.seq) AS file_name, img.height, img.width
-FROM kept JOIN img USING (frame_id)"""
+FROM kept JOIN img USING (frame_id, frame_ts)"""
 
 CROP_BOX_SQL = """SELECT frame_id, image.height AS height, image.width AS width,
   CAST(floor(CAST(image.height AS DOUBLE) * CAST(0.0 AS DOUBLE)) AS INTEGER) AS y1,
