@@ -83,7 +83,8 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 
     found = read_documents(spark, folder).select("doc_id", personal_spans("text").alias("found"))
     found = found.withColumn("base", F.filter("found", lambda s: s["base"]))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("found").alias("spans"))
 
 

@@ -1,5 +1,6 @@
 """Tokens, language, personal data and page text against brute force, round trips and held-out labels."""
 
+import hashlib
 import os
 import re
 
@@ -8,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from dualclock.llm.bpe import SPLIT, ByteBpe, parse_ranks
-from dualclock.llm.jobs import default_ranks_path, document_language_job
+from dualclock.llm.jobs import default_ranks_path, document_language_job, license_job, page_text_job, personal_data_job, token_ids_job
 from dualclock.llm.language import LanguageId
 from dualclock.llm.pages import extract_main_text
 from dualclock.llm.personal_data import mask_personal_data, personal_spans
@@ -70,6 +71,39 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[texts[2]] == "call <PHONE> or tel. <PHONE>" and all(masked[t] == t for t in texts[3:])
 
 
+def luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_counts_and_digests_of_base_patterns_equal_plain_searches(spark, data_root):
+    """Leftmost matches of each pattern over whole texts, without those that fail their check."""
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    folder = f"{data_root}/sf0.01"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = personal_data_job(spark, folder).collect()
+    assert len(found) == len(texts) and sum(r.n_phone for r in found) > 0
+    for r in found:
+        spans = [(m.start(), k, m.end(), kind) for k, (kind, (p, ok)) in enumerate(patterns.items()) for m in re.finditer(p, texts[r.doc_id]) if ok(m[0])]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[1] == k for s in spans) for k in range(4)]
+        listed = ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(spans))
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) <= set(r.spans.split(","))
+
+
+def test_other_jobs_give_each_row_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs, pages = (spark.read.parquet(f"{folder}/{t}.parquet").count() for t in ("documents", "pages"))
+    assert license_job(spark, folder).where("size(licenses) > 0").count() > 0
+    assert license_job(spark, folder).count() == docs and page_text_job(spark, folder).where("n_chars > 0").count() == pages
+    digests = token_ids_job(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    assert digests.where(F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)).count() == docs
+
+
 def test_page_text_follows_the_container_that_a_host_agrees_on(spark):
     """Pages with menus, notices, comments and unclosed tags, a page of another make, and odd pages."""
     words = "Some words of the story, told at length, so that it counts. "
