@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dualclock.session import DEFAULT_BROADCAST_ROWS, materialize
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
@@ -194,5 +196,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("host")
     votes = pages.select(host, vote("html").alias("path")).where("path is not null").groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
+    winners = materialize(votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path")))
+    if winners.count() <= DEFAULT_BROADCAST_ROWS:
+        winners = F.broadcast(winners)  # so that the pages stay where they are; with more hosts they are joined by shuffle
     return pages.select("page_id", "url", "html", host).join(winners, "host", "left").select("page_id", "url", text("html", "path").alias("text"))
