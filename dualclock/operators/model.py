@@ -4,9 +4,9 @@ The daily table has one row per date, so training data stays small at any
 volume of transactions; MLlib still fits every tree on the cluster, and the
 grid's fits run in parallel threads of one session.
 
-MLlib has no ``min_samples_split``: the grid keeps the axis so that every
-setting has a row, but the two values of it give the same forest, and ties
-go to the setting listed first.
+MLlib has no setting for the fewest rows that a node needs to split. A forest
+grown with one is the full forest with every smaller inner node made a leaf, so
+one fit is cut back to each value of ``min_split``.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dualclock.session import output_dir
+
 # The 48 model inputs, in the order the design vector holds them.
 MODEL_FEATURES = [
     "unique_cards",
@@ -115,13 +117,35 @@ def with_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col("features")))
 
 
+def cut_back(model: RandomForestRegressionModel, min_splits: Sequence[int]) -> dict[int, RandomForestRegressionModel]:
+    """For each value, the forest whose inner nodes all hold at least so many training rows, counting bootstrap repeats.
+
+    The model is stored with its table of nodes; smaller inner nodes lose their children there, and the forest is
+    read back.
+    """
+    spark = SparkSession.active()
+    out = {n: model for n in min_splits if n <= 2}  # a node of one row never splits
+    for n in min_splits:
+        if n in out:
+            continue
+        full, cut = output_dir(spark, "forest"), output_dir(spark, "forest")
+        model.write().save(full)
+        model.write().save(cut)
+        node = F.col("nodeData")
+        leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+        nodes = spark.read.parquet(f"{full}/data").withColumn("nodeData", F.when(node["rawCount"] < n, leaf).otherwise(node))
+        nodes.write.mode("overwrite").parquet(f"{cut}/data")
+        out[n] = RandomForestRegressionModel.load(cut)
+    return out
+
+
 def grid_search(train: DataFrame, grid: dict = GRID, folds: int = 3, seed: int = SEED, parallelism: int = 16) -> DataFrame:
     """Mean MAE over the folds of ``train`` (columns features, label, fold) for every setting.
 
     Every (setting, fold) fit is an independent MLlib job, so all of them are
     submitted together from a thread pool and the scheduler overlaps them.
-    Settings that differ only in ``min_split`` share one fit. Returns one row
-    per setting with ``mean_cv_mae`` and ``is_best`` (lowest mean, ties to the
+    Settings that differ only in ``min_split`` share one fit, cut back to each
+    value and scored on its own. Returns one row per setting with ``mean_cv_mae`` and ``is_best`` (lowest mean, ties to the
     first listed setting).
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -139,19 +163,19 @@ def grid_search(train: DataFrame, grid: dict = GRID, folds: int = 3, seed: int =
     def run(job):
         key, f = job
         fit_on, score_on = fold_data[f]
-        model = _forest(distinct[key], seed).fit(fit_on)
-        return key, f, evaluator.evaluate(model.transform(score_on))
+        forests = cut_back(_forest(distinct[key], seed).fit(fit_on), grid["min_split"])
+        return [((*key, n), evaluator.evaluate(forest.transform(score_on))) for n, forest in forests.items()]
 
     jobs = [(k, f) for k in distinct for f in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        done = list(pool.map(run, jobs))
+        done = list(itertools.chain.from_iterable(pool.map(run, jobs)))
     data.unpersist()
     per_key: dict = {}
-    for key, _, mae in done:
+    for key, mae in done:
         per_key.setdefault(key, []).append(mae)
     rows = []
     for s in settings:
-        key = (s["num_trees"], s["max_depth"], s["min_leaf"], s["max_features"])
+        key = (s["num_trees"], s["max_depth"], s["min_leaf"], s["max_features"], s["min_split"])
         maes = per_key[key]
         rows.append((int(s["num_trees"]), int(s["max_depth"]), int(s["min_split"]), int(s["min_leaf"]), str(s["max_features"]), float(sum(maes) / len(maes))))
     best = min(range(len(rows)), key=lambda i: (rows[i][5], i))
@@ -179,7 +203,8 @@ def best_setting(results: DataFrame) -> dict:
 def fit_forest(train: DataFrame, setting: dict, seed: int = SEED) -> RandomForestRegressionModel:
     """Fit one forest on all training rows (columns features, label)."""
     data = with_vector(train).select("vec", F.col("label").cast("double").alias("label")).coalesce(1)
-    return _forest(setting, seed).fit(data)
+    min_split = int(setting["min_split"])
+    return cut_back(_forest(setting, seed).fit(data), [min_split])[min_split]
 
 
 def predict(model: RandomForestRegressionModel, test: DataFrame) -> DataFrame:

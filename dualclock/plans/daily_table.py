@@ -61,9 +61,9 @@ def filled_features(raw: DataFrame, fill: str = "backward") -> DataFrame:
     return fill_along(raw, cols, fill=fill).fillna(0, subset=cols)
 
 
-def daily_feature_table(inp: Inputs, as_of: dt.date = DEFAULT_AS_OF, lookup: str = "exact") -> DataFrame:
-    """The stored daily table: backfilled features, then age, factor and corrected target."""
-    raw = daily_raw(inp)
+def daily_feature_table(inp: Inputs, as_of: dt.date = DEFAULT_AS_OF, lookup: str = "exact", raw: DataFrame | None = None) -> DataFrame:
+    """The stored daily table: backfilled features, then age, factor and corrected target. ``raw`` may pass a stored ``daily_raw``."""
+    raw = daily_raw(inp) if raw is None else raw
     cols = [c for c in raw.columns if c != "day"]
     filled = fill_along(raw, cols)
     return corrected_target(filled, curve_from_training(inp.train), as_of=as_of, lookup=lookup)

@@ -25,6 +25,7 @@ from dualclock.plans.daily_table import (
     SCORED_FEATURES,
     Inputs,
     corrected_days,
+    daily_feature_table,
     daily_raw,
     feature_vectors,
     filled_features,
@@ -66,9 +67,10 @@ def fraud_forecast(
     def stored(df: DataFrame, name: str) -> DataFrame:
         return spark.read.parquet(write_table(df, f"{out_dir.rstrip('/')}/{name}"))
 
-    filled = materialize(filled_features(daily_raw(inp)))
+    raw = materialize(daily_raw(inp))
+    filled = materialize(filled_features(raw))
     corrected = materialize(corrected_days(inp, as_of=as_of))
-    daily = stored(filled.join(corrected.drop("fraud_amount_accepted"), "day", "left"), "daily_features")
+    daily = stored(daily_feature_table(inp, as_of, raw=raw), "daily_features")
     scores = stored(mutual_information(time_split(filled, train, test).filter(F.col("split") == "train"), SCORED_FEATURES, "fraud_amount_accepted"), "feature_scores")
     rows = materialize(feature_vectors(filled, corrected, threshold, copies, train, test, with_folds=True))
     search = stored(grid_search(rows.filter(F.col("split") == "train"), grid=grid), "grid_search")

@@ -10,6 +10,7 @@ checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,9 +257,13 @@ class _Daily:
 
     def __init__(self, spark, d):
         self.txn = with_targets(_txn(spark, d))
-        self.dmm = day_merchant_mcc(self.txn)
         self.spark, self.d = spark, d
 
+    @cached_property
+    def dmm(self):
+        """Sums by day, merchant and category, stored once for all measures that read them."""
+        return materialize(day_merchant_mcc(self.txn))
+
     def merchants(self):
         return merchant_table(self.txn, day_merchant=self.dmm)
 
@@ -542,7 +547,7 @@ def live_surfer_count_stream_job(spark, d):
     out = output_dir(spark, "surfer_counts")
     dets = st.read_table_stream(spark, table_path(d, "frame_detections"), DETECTIONS_SCHEMA)
     for _ in range(2):
-        st.run_to_sink(st.surfer_counts_stream(dets, _classes(spark, d)), f"{out}/data", f"{out}/checkpoint")
+        st.run_to_sink(fr.count_label(dets, _classes(spark, d)), f"{out}/data", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/data").select("frame_id", "camera_id", "frame_ts", "surfers")
 
 

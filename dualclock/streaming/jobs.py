@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dualclock.operators.frames import DEFAULT_CROP, class_ids_for, frame_file_name, kept_frames
+from dualclock.operators.frames import DEFAULT_CROP, frame_file_name, kept_frames
 from dualclock.session import ship_package
 from dualclock.sources.tables import DETECTIONS_SCHEMA, FRAMES_SCHEMA
 
@@ -56,16 +56,6 @@ def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, mode: str = "appe
     q.awaitTermination()
 
 
-def surfer_counts_stream(detections: DataFrame, classes: DataFrame, label: str = "Surfer", min_conf: float = 0.1) -> DataFrame:
-    """Per detected frame, boxes of ``label`` above ``min_conf``; the class ids come from the static class table as one value."""
-    ids = class_ids_for(classes, label).scalar()
-    boxes = F.col("detections")
-    n = F.size(F.filter(boxes, lambda b: (b["conf"] > F.lit(min_conf)) & F.array_contains(F.col("_ids"), b["class_id"])))
-    return detections.withColumn("_ids", ids).select(
-        "frame_id", "camera_id", "frame_ts", F.when(boxes.isNotNull(), n).cast("int").alias("surfers")
-    )
-
-
 KEPT_STREAM_SCHEMA = T.StructType(
     [
         T.StructField("camera_id", T.LongType()),
@@ -142,6 +132,5 @@ __all__ = [
     "read_stream",
     "read_table_stream",
     "run_to_sink",
-    "surfer_counts_stream",
     "throttle_stream",
 ]

@@ -9,7 +9,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from dualclock.operators.model import best_setting, fit_forest, grid_search, predict
+from dualclock.operators.model import best_setting, cut_back, fit_forest, grid_search, predict
 from dualclock.operators.selection import ksg_mi, mutual_information, top_features
 
 
@@ -78,3 +78,20 @@ def test_constant_and_tied_columns_tell_nothing(spark):
     table = spark.createDataFrame(rows, "day date, constant double, rare double, y double")
     scores = mutual_information(table, ["constant", "rare"], "y").collect()
     assert all(r.mi_score < 0.05 for r in scores)
+
+
+def test_forests_differ_by_the_rows_that_a_split_needs(spark):
+    """Noise on single rows is learned by small nodes only, so both the trees and the scores depend on min_split."""
+    rng = random.Random(2)
+    rows = [([rng.random(), rng.random()], rng.gauss(0, 10), i % 3) for i in range(90)]
+    train = spark.createDataFrame(rows, "features array<double>, label double, fold int")
+    grid = {"num_trees": (5,), "max_depth": (10,), "min_split": (2, 5), "min_leaf": (1,), "max_features": ("sqrt",)}
+    scores = {r["min_split"]: r["mean_cv_mae"] for r in grid_search(train, grid=grid).collect()}
+    assert scores[2] != scores[5]
+
+    setting = {"num_trees": 5, "max_depth": 10, "min_split": 2, "min_leaf": 1, "max_features": "sqrt"}
+    full = fit_forest(train, setting)
+    cut = cut_back(full, [5])[5]
+    assert cut.totalNumNodes < full.totalNumNodes
+    assert cut.totalNumNodes == fit_forest(train, setting | {"min_split": 5}).totalNumNodes
+    assert cut_back(full, [10**6])[10**6].totalNumNodes == 5  # every tree is one leaf
