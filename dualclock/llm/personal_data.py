@@ -241,7 +241,9 @@ def find_spans(texts: list[str | None], tagger: Tagger) -> list[list[tuple[str,
             if kind and all(end <= a or b <= start for _, a, b, _ in found[k]):
                 name = KINDS[(kind - 1) // 2]
                 shown = texts[k][start:end].replace(" ", ".") if name == "ip" else texts[k][start:end]
-                if stop - place > 2 and _valid(name, shown) or name == "phone" and 7 <= len(re.sub("[^0-9]", "", shown)) <= 15 and stop - place > 2:
+                digits = len(re.sub("[^0-9]", "", shown))
+                # An address has a name, an at sign and a domain; numbers may be written in one group.
+                if 7 <= digits <= 15 if name == "phone" else _valid(name, shown) and (name != "email" or stop - place > 2):
                     found[k].append((name, start, end, False))
             place = stop
     return [sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])) for spans in found]

@@ -21,6 +21,21 @@ teléfono {phone|91 555 01 45} por la tarde
 téléphone {phone|01 55 55 01 72} le matin
 The number is {phone|+1 (303) 555-0129}.
 Or dial {phone|+44 20 7946 0345} from abroad.
+Mobile {phone|07700 900456}, any time.
+Tel. {phone|0171 5550123} from ten
+phone: {phone|2125550143}
+Call {phone|5550164} after lunch.
+ring me on {phone|02079460123} tonight
+Telefon {phone|0895550177}
+My number is {phone|01632 960777}.
+call {phone|0151 5550166} today or write
+Dial {phone|0201 5550188} to book.
+Please ring {phone|01632 960222} soon.
+call {phone|3125550111} now
+Tel. {phone|4155550122} or by post
+Tel. {phone|3035550190} today.
+My phone is {phone|07700900654} again.
+or text {phone|07700900321}, thanks
 Write to {email|ana.ruiz@example.com} today.
 Mail {email|info@mail.example.org}, we answer.
 contact {email|j_lopez@example.net}
@@ -64,5 +79,15 @@ the years 1914-1918 and 1939-1945
 ticket #20391 closed after 14 days
 latitude 52.5200, longitude 13.4050
 x = 100 + 200 - 300
+invoice 2125550 was paid in full
+account 4455667788 was closed
+The id is 1234567890.
+a city of 8804190 people in 2020
+The sun is 149600000 km away.
+timestamp 1715938200 in the log
+The file has 1048576 bytes.
+between 12000 15000 and 18000 units
+order number 0045512 of the set
+product 8801234567 is sold out
 twenty 20 or 30 words and 40 more
 """.strip().splitlines()

@@ -12,7 +12,7 @@ from dualclock.llm.bpe import SPLIT, ByteBpe, parse_ranks
 from dualclock.llm.jobs import default_ranks_path, document_language_job, license_job, page_text_job, personal_data_job, token_ids_job
 from dualclock.llm.language import LanguageId
 from dualclock.llm.pages import extract_main_text
-from dualclock.llm.personal_data import mask_personal_data, personal_spans
+from dualclock.llm.personal_data import find_spans, mask_personal_data, personal_spans, trained_tagger
 
 ODD = [None, "", " ", "a" * 5000, " \n\t  x  \n y ", "é💩　 z", "<|endoftext|> it's  12345!!\r\n", "tab\t\tend   "]
 
@@ -71,6 +71,16 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[texts[2]] == "call <PHONE> or tel. <PHONE>" and all(masked[t] == t for t in texts[3:])
 
 
+def test_phone_numbers_in_one_or_two_groups():
+    """All numbers here are made up; plain numbers of the same length are no phone numbers."""
+    phones = ["07700 900123", "0171 5550199", "2125550187", "07700900188"]
+    texts = [f"{cue} {phone} tomorrow." for phone in phones for cue in ("Please call", "My phone is", "Tel.")]
+    plain = ["The id is 9876543210.", "It has 2097152 bytes.", "invoice 3345551 was sent", "a land of 83200000 people", "timestamp 1699999999 in a file"]
+    found = find_spans(texts + plain, trained_tagger())
+    assert [[(kind, t[a:b]) for kind, a, b, _ in own] for t, own in zip(texts, found)] == [[("phone", phone)] for phone in phones for _ in range(3)]
+    assert not any(found[len(texts) :])
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
