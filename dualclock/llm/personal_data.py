@@ -33,6 +33,9 @@ _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\s]")
 #: Text on each side of a digit or an at sign that the tagger reads, and the most tokens that it reads in one stretch.
 _AROUND, _LONGEST = 48, 256
 
+#: Longer stretches are read in pieces that overlap by twice this many tokens, which is more than any number or address has.
+_MARGIN = 40
+
 _SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 _ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
 
@@ -208,8 +211,11 @@ def trained_tagger() -> Tagger:
     return Tagger([parse_example(line) for line in EXAMPLES])
 
 
-def _stretches(text: str) -> Iterator[list[re.Match]]:
-    """Tokens around digits and at signs; nothing else in a text can be one of the kinds."""
+def _stretches(text: str) -> Iterator[tuple[list[re.Match], int, int]]:
+    """Tokens around digits and at signs; nothing else in a text can be one of the kinds.
+
+    Each piece comes with the range of tokens in which its spans start; those outside lie whole in a neighbouring piece.
+    """
     begin = end = -1
     for cue in _CUE.finditer(text):
         if cue.start() - _AROUND > end:
@@ -221,24 +227,26 @@ def _stretches(text: str) -> Iterator[list[re.Match]]:
         yield from _cut(text, begin, end)
 
 
-def _cut(text: str, begin: int, end: int) -> Iterator[list[re.Match]]:
+def _cut(text: str, begin: int, end: int) -> Iterator[tuple[list[re.Match], int, int]]:
     tokens = list(_TOKEN.finditer(text, begin, min(end, len(text))))
-    yield from (tokens[k : k + _LONGEST] for k in range(0, len(tokens), _LONGEST))
+    for k in range(0, max(1, len(tokens) - 2 * _MARGIN), _LONGEST - 2 * _MARGIN):
+        last = k + _LONGEST >= len(tokens)
+        yield tokens[k : k + _LONGEST], _MARGIN if k else 0, _LONGEST if last else _LONGEST - _MARGIN
 
 
 def find_spans(texts: list[str | None], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
     """Personal data of each text as (kind, start, end, base) by start, then kind; the tagger only adds to the patterns' spans."""
     found = [[(*span, True) for span in base_spans(t)] if t else [] for t in texts]
-    stretches = [(k, tokens) for k, t in enumerate(texts) if t for tokens in _stretches(t)]
-    tagged = tagger.decode([[m[0] for m in tokens] for _, tokens in stretches])
-    for (k, tokens), tags in zip(stretches, tagged, strict=True):
+    stretches = [(k, *piece) for k, t in enumerate(texts) if t for piece in _stretches(t)]
+    tagged = tagger.decode([[m[0] for m in tokens] for _, tokens, _, _ in stretches])
+    for (k, tokens, low, high), tags in zip(stretches, tagged, strict=True):
         place = 0
         while place < len(tags):
             kind, stop = tags[place], place + 1
             while kind and stop < len(tags) and tags[stop] == kind + kind % 2:
                 stop += 1
             start, end = tokens[place].start(), tokens[stop - 1].end()
-            if kind and all(end <= a or b <= start for _, a, b, _ in found[k]):
+            if kind and low <= place < high and all(end <= a or b <= start for _, a, b, _ in found[k]):
                 name = KINDS[(kind - 1) // 2]
                 shown = texts[k][start:end].replace(" ", ".") if name == "ip" else texts[k][start:end]
                 digits = len(re.sub("[^0-9]", "", shown))

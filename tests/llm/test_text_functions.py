@@ -81,6 +81,14 @@ def test_phone_numbers_in_one_or_two_groups():
     assert not any(found[len(texts) :])
 
 
+def test_numbers_of_long_lists_are_found_whole():
+    """Made-up contact lists, shifted word by word, so that every place of a number meets every place of a long text."""
+    entry = "call me at (212) 555-0187 or write. "
+    texts = ["so " * shift + entry * 60 for shift in range(14)]
+    for text, own in zip(texts, find_spans(texts, trained_tagger())):
+        assert [text[a:b] for _, a, b, _ in own] == ["(212) 555-0187"] * 60
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
