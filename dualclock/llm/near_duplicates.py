@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from dualclock.llm.components import components
 from dualclock.llm.words import hash_words, mix, owners, window_hashes
@@ -25,7 +25,13 @@ BANDS, LANES = 20, 4
 #: Documents of a band that are still apart are compared with so many that follow in the order of their other bands.
 _NEIGHBOURS = 4
 
-_SKETCH = StructType([StructField("bag", ArrayType(LongType())), StructField("bands", ArrayType(LongType()))])
+#: Every further round compares the documents of a band that is still apart with this many times more leaders.
+_MORE_LEADERS = 6
+
+#: Shingles are counted in so many parts to rule out pairs without their texts.
+_PARTS = 128
+
+_SKETCH = StructType([StructField("bag", ArrayType(LongType())), StructField("bands", ArrayType(LongType())), StructField("counts", BinaryType())])
 
 #: Bytes of text whose signatures are drawn at once.
 _BLOCK = 6_000_000
@@ -91,10 +97,10 @@ def signatures(owner: np.ndarray, elements: np.ndarray, weights: np.ndarray, bag
 
 @F.pandas_udf(_SKETCH)
 def _sketch(texts: pd.Series) -> pd.DataFrame:
-    """A 128-bit digest of the whole bag and one hash for each band of the signature; null for texts without words."""
+    """A 128-bit digest of the whole bag, one hash for each band of the signature, and the shingles in each part; null for texts without words."""
     values = [t if isinstance(t, str) else None for t in texts]
     step = max(1, len(values) * _BLOCK // max(1, sum(len(t or "") for t in values)))
-    bags, bands = [], []
+    bags, bands, counts = [], [], []
     for k in range(0, len(values), step):
         n = len(values[k : k + step])
         owner, elements, weights = shingle_bags(values[k : k + step])
@@ -109,7 +115,17 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
         filled = np.bincount(owner, minlength=n) > 0
         bags += [row if ok else None for row, ok in zip(digest.T.view(np.int64).tolist(), filled, strict=True)]
         bands += [row if ok else None for row, ok in zip(band.view(np.int64).tolist(), filled, strict=True)]
-    return pd.DataFrame({"bag": pd.Series(bags, dtype=object), "bands": pd.Series(bands, dtype=object)})
+        parts = np.bincount(owner * _PARTS + (elements % np.uint64(_PARTS)).astype(np.int64), weights, n * _PARTS)
+        counts += [row.tobytes() if ok else None for row, ok in zip(parts.astype(np.uint32).reshape(n, _PARTS), filled, strict=True)]
+    return pd.DataFrame({"bag": pd.Series(bags, dtype=object), "bands": pd.Series(bands, dtype=object), "counts": pd.Series(counts, dtype=object)})
+
+
+@F.pandas_udf(DoubleType())
+def highest_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+    """What the similarity of two bags is at most: in no part can they share more shingles than the smaller count."""
+    a, b = (np.frombuffer(b"".join(side), np.uint32).reshape(-1, _PARTS).astype(np.int64) for side in (left, right))
+    shared = np.minimum(a, b).sum(1)
+    return pd.Series(shared / np.maximum(a.sum(1) + b.sum(1) - shared, 1))
 
 
 @F.pandas_udf(DoubleType())
@@ -134,13 +150,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     with equal bags are one from the start. A document without words, or with a null id, is a class of its own (a null id
     has a null class). Rows that repeat an id are in one class.
 
-    Pairs grow with the documents, never with the square of a group. All documents that agree on a band are compared with one
-    of them, their leader, which joins most groups of copies at once. Where a band still holds several classes, its documents
-    are put in the order of their other bands, which brings the most alike together, and compared with the next ones and with
-    a second leader. Two documents of one class need no link of their own.
+    All documents that agree on a band are compared with one of them, their leader, which joins most groups of copies at once.
+    Where a band still holds several classes, its documents are put in the order of their other bands, which brings the most
+    alike together, and compared with the next ones and with a second leader. Bands that are apart even then go on with more
+    leaders each round until every document of such a band has been one, so no link between documents that share a band is
+    lost. Two documents of one class need no link of their own, and counts of shingles rule out most other pairs before their
+    texts are fetched; still, the pairs of a large group of half-similar texts grow with its square.
     """
     sketch = materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", _sketch("text").alias("s")).select("doc_id", "s.*"))
-    bags = materialize(sketch.where(F.col("bag").isNotNull()).groupBy("bag").agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands")))
+    bags = materialize(sketch.where(F.col("bag").isNotNull()).groupBy("bag").agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands"), F.min("counts").alias("counts")))
     other = [F.get("bands", (F.col("band") + k) % BANDS).alias(f"next_{k}") for k in (1, 2)]
     bands = bags.select("id", "bands", F.posexplode("bands").alias("band", "hash")).select("id", "band", "hash", *other)
     leaders = bands.groupBy("band", "hash").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
@@ -159,16 +177,35 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     pairs = labelled.select("id", "class", "leader", F.array(second, *nearby).alias("near"))
     pairs = pairs.withColumn("near", F.explode("near"))
     pairs = pairs.where((F.col("class") != F.col("near.class")) & (F.col("near.id") != F.col("leader")) & (F.col("id") != F.col("leader")))
-    links = materialize(links.union(_similar(pairs.select("id", "near.id"), texts, threshold)))
+    counts = bags.select("id", "counts")
+    links = materialize(links.union(_similar(pairs.select("id", "near.id"), texts, threshold, counts)))
     classes = components(links)
+    tried, most = 0, _MORE_LEADERS
+    members = labelled.select("band", "hash", "id")
+    while True:
+        labelled = _label(members.select("band", "hash", "id"), classes)
+        apart = labelled.groupBy("band", "hash").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
+        apart = apart.where((F.col("low") != F.col("high")) & (F.col("size") > max(2, tried))).select("band", "hash")
+        order = Window.partitionBy("band", "hash").orderBy(F.xxhash64("id"), "id")
+        members = materialize(labelled.join(apart, ["band", "hash"]).withColumn("rank", F.row_number().over(order)))
+        if members.isEmpty():
+            break
+        new = members.where(F.col("rank").between(tried + 1, most)).select("band", "hash", F.col("id").alias("other"), F.col("class").alias("other_class"), F.col("rank").alias("other_rank"))
+        pairs = members.join(new, ["band", "hash"]).where((F.col("class") != F.col("other_class")) & (F.col("rank") > F.col("other_rank")))
+        links = materialize(links.union(_similar(pairs.select("other", "id"), texts, threshold, counts)))
+        classes = components(links)
+        tried, most = most, most * _MORE_LEADERS
     of_bag = _label(bags.select("bag", "id"), classes).select("bag", "class")
     found = sketch.select("doc_id", "bag").join(of_bag, "bag", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
     return found.union(docs.where(F.col("doc_id").isNull()).select("doc_id", F.col("doc_id").alias("class_id")))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ids whose texts are similar enough, each once, as columns a and b."""
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, counts: DataFrame | None = None) -> DataFrame:
+    """The pairs of ids whose texts are similar enough, each once, as columns a and b; ``counts`` rule out pairs beforehand."""
     pairs = pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    if counts is not None:
+        pairs = pairs.join(counts.toDF("a", "counts_a"), "a").join(counts.toDF("b", "counts_b"), "b")
+        pairs = pairs.where(highest_similarity("counts_a", "counts_b") >= threshold).select("a", "b")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.where(bag_similarity("text_a", "text_b") >= threshold).select("a", "b")
 

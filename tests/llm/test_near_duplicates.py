@@ -59,6 +59,25 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == smallest_reachable([i for i, _ in rows], links)
 
 
+def test_pairs_inside_a_large_group_of_half_similar_texts(spark):
+    """Texts from one template, in pairs just similar enough: each pair is a class, however far apart its band sorts it."""
+    rng = random.Random(8)
+    template, rows = [f"w{i}" for i in range(300)], []
+
+    def changed(words, size):
+        start = rng.randrange(len(words) - size)
+        return [f"x{rng.random()}" if start <= i < start + size else w for i, w in enumerate(words)]
+
+    for k in range(250):
+        first = changed(template, 30)
+        rows += [(2 * k, " ".join(first)), (2 * k + 1, " ".join(changed(first, 28)))]
+    words = [text.split() for _, text in rows]
+    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in words]  # no text has one twice
+    links = [(a, b) for a, s in enumerate(shingles) for b in range(a) if len(s & shingles[b]) >= 0.8 * len(s | shingles[b])]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == smallest_reachable([i for i, _ in rows], links)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(60)] + [(200, i) for i in range(201, 240)] + [(300, 300), (401, 400), (400, 401)]
     found = components(spark.createDataFrame(links, "a long, b long"))
