@@ -17,6 +17,7 @@ from dualclock.llm.pages import extract_main_text
 from dualclock.llm.personal_data import KINDS, personal_spans
 from dualclock.llm.quality import document_quality
 from dualclock.llm.repeats import remove_repeats
+from dualclock.llm.resampling import resample
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +104,9 @@ def edit_fingerprint_job(spark: SparkSession, folder: str) -> DataFrame:
 def license_job(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices and texts in every document, with how much of them is there and where."""
     return read_documents(spark, folder).select("doc_id", find_licenses("text").alias("licenses"))
+
+
+def resample_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by its likeness to the benchmark texts, and rank the tenth that a weighted draw takes."""
+    drawn = resample(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
