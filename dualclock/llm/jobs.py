@@ -18,6 +18,7 @@ from dualclock.llm.personal_data import KINDS, personal_spans
 from dualclock.llm.quality import document_quality
 from dualclock.llm.repeats import remove_repeats
 from dualclock.llm.resampling import resample
+from dualclock.llm.shingle_join import linked_documents
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +111,8 @@ def resample_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by its likeness to the benchmark texts, and rank the tenth that a weighted draw takes."""
     drawn = resample(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def shingle_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document under links between sets of three-word shingles that are 90 % alike."""
+    return linked_documents(read_documents(spark, folder))
