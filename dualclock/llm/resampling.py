@@ -127,7 +127,7 @@ def resample(
 
     The driver sees one number for each bucket, however large the corpus is.
     """
-    counts = [bucket_counts(texts, buckets, longest) for texts in (docs, target)]
+    counts = [materialize(bucket_counts(texts, buckets, longest)) for texts in (docs, target)]
     gains = np.zeros(buckets, np.int64)
     for row in bucket_gains(*counts, buckets).collect():
         gains[row.bucket] = row.gain
