@@ -29,12 +29,23 @@ _COMPARE = 20
 #: order gives the same result, so this bounds the table that every task holds and nothing else.
 _FREQUENT = 500_000
 
+#: Up to so many nodes, at 24 bytes each, are sent to all tasks to fetch their texts; more are joined by a shuffle.
+_SENT_TO_ALL = 1_000_000
+
 #: Bytes of text whose shingles are taken at once.
 _BLOCK = 6_000_000
 
 
 def shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Owner and hash of every distinct shingle of every text, by owner and hash; a text of fewer words is one shingle."""
+    """Owner and hash of every distinct shingle of every text, by owner and hash."""
+    owner, hashes = all_shingles(texts, size)
+    sort_each(hashes, owner)
+    first = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
+    return owner[first], hashes[first]
+
+
+def all_shingles(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and hash of the shingles of every text in order; a text of fewer words is one shingle."""
     words, starts = hash_words(t.translate(_SMALL) if t and not t.isascii() else t.lower() if t else t for t in texts)
     hashes, whole = window_hashes(words, starts, size)
     owner = owners(starts)
@@ -42,11 +53,15 @@ def shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.nda
         short = starts[:-1][np.diff(starts) == few]
         if len(short):
             hashes[short], whole[short] = window_hashes(words, starts, few)[0][short], True
-    hashes, owner = hashes[whole], owner[whole]
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    first = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
-    return owner[first], hashes[first]
+    return owner[whole], hashes[whole]
+
+
+def sort_each(values: np.ndarray, owner: np.ndarray) -> None:
+    """Sort the values of every owner in place."""
+    start = 0
+    for end in np.cumsum(np.bincount(owner)).tolist():
+        values[start:end].sort()
+        start = end
 
 
 #: Capital letters of the alphabet to small ones; other letters stay as they are.
@@ -66,12 +81,12 @@ def _text_blocks(texts: pd.Series) -> Iterator[list[str | None]]:
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes of the most frequent shingles, from rare to frequent; tasks leave out what they saw in one document only."""
+    """Hashes of the most frequent shingles, from rare to frequent; tasks leave out what they saw only once."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block in _text_blocks(batch["text"]):
-                hashes, n = np.unique(shingle_sets(block, size)[1], return_counts=True)
+                hashes, n = np.unique(all_shingles(block, size)[1], return_counts=True)
                 yield pd.DataFrame({"shingle": hashes[n > 1].view(np.int64), "n": n[n > 1]})
 
     counts = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -101,7 +116,8 @@ def prefix_sketch(frequent: np.ndarray, size: int, percent: int):
             if len(known):
                 at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 place = np.where(known[at] == hashes, by_hash[at].astype(np.uint64) | np.uint64(1 << 63), place)
-            place = place[np.lexsort((place, owner))].view(np.int64)
+            sort_each(place, owner)
+            place = place.view(np.int64)
             starts = np.cumsum(count) - count
             length = np.minimum(count, count - (count * percent + 99) // 100 + LONGEST)
             digests += [row.tobytes() if n else None for row, n in zip(sums, count, strict=True)]
@@ -142,8 +158,8 @@ def linked_documents(docs: DataFrame, percent: int = 90, size: int = 3) -> DataF
     that is null or has no words has no shingles and no links, and neither has a row with a null id, whose component is null.
     Rows that repeat an id are documents of their own.
 
-    Documents with equal sets are one from the start. Each is then compared with one document for each shingle of its prefix,
-    which joins most groups of copies at a cost in proportion to their size. After that only documents of different groups are
+    Documents with equal sets are one from the start. Each is then compared with the one document that leads most shingles of its
+    prefix, which joins most groups of copies at a cost in proportion to their size. After that only documents of different groups are
     compared, so no pairs are formed within a group of copies, and no link between groups is lost.
     """
     docs = docs.select("doc_id", "text")
@@ -155,19 +171,15 @@ def linked_documents(docs: DataFrame, percent: int = 90, size: int = 3) -> DataF
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
     lists = _prefix_lists(sets, percent)
-    texts = docs.withColumn("first", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).select("first", "text")
-    texts = texts.join(sets.join(lists.select("node").distinct(), "node").select("node", "first"), "first")
-    texts = materialize(texts.groupBy("node").agg(F.min("text").alias("text")))
     similar = similar_sets(size, percent)
 
     def linked(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs)
+        texts = _texts_of(docs, sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"))
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return materialize(both.where(similar("text_a", "text_b")).select("a", "b"))
 
-    leaders = lists.groupBy("shingle").agg(F.min(F.struct("place", "node", "size")).alias("leader")).select("shingle", "leader.node", "leader.size")
-    near = lists.join(leaders.toDF("shingle", "leader", "leader_size"), "shingle").where("node != leader")
-    near = near.where(100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size"))
-    links = linked(near.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    links = linked(_pairs_with_leaders(lists, percent))
     groups = _with_group(lists, components(links))
     links = links.union(linked(_pairs_between_groups(groups, percent)))
 
@@ -178,6 +190,15 @@ def linked_documents(docs: DataFrame, percent: int = 90, size: int = 3) -> DataF
     return named.join(of_set, ["digest", "size"], "left").select("doc_id", F.col("size").alias("n_shingles"), component)
 
 
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The text of every node. Where the nodes are few enough to send to all tasks, no other texts are moved."""
+    nodes = materialize(nodes.select("node", "first.*"))
+    few = nodes.count() <= _SENT_TO_ALL
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    found = hashed.join(F.broadcast(nodes) if few else nodes, ["doc_id", "text_hash"])
+    return materialize(found.groupBy("node").agg(F.min("text").alias("text")))
+
+
 def _with_group(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Rows with the group of their node; a node without links is its own group."""
     return rows.join(found.toDF("node", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -192,15 +213,30 @@ def _prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     least = F.ceil(F.col("size") * percent / 100).cast("long")
     entries = entries.join(shared, "shingle").withColumn("asks", F.greatest(F.lit(1), F.col("place") + 1 - (F.col("size") - least)))
-    entries = materialize(entries)
-    met = [F.sum(F.when(F.col("asks") <= k, F.col("sets") - 1).otherwise(0)) for k in range(1, LONGEST + 1)]
+    entries = materialize(entries.drop("sets"))
+    # What is met is estimated for partners of the node's own size, whose prefixes are about half as long.
+    near = F.greatest(F.lit(1), F.col("place") + 1 - (F.col("size") - F.ceil(2 * F.col("size") * percent / (100 + percent))))
+    sets = [F.count_if(near <= k).alias(f"sets_{k}") for k in range(1, LONGEST + 1)]
+    lists = entries.join(entries.groupBy("shingle").agg(*sets), "shingle")
+    met = [F.sum(F.when(near <= k, F.col(f"sets_{k}") - 1).otherwise(0)) for k in range(1, LONGEST + 1)]
     # Of all documents met while looking up, at most one in k can be met k times.
     costs = F.array(*[F.struct((m * (1 + _COMPARE / k)).alias("cost"), F.lit(k).alias("asks")) for k, m in enumerate(met, 1)])
     able = F.filter(costs, lambda c: c["asks"] <= F.greatest(F.lit(1), F.max(least)))
-    chosen = entries.groupBy("node").agg(F.array_min(able)["asks"].alias("shares"))
+    chosen = lists.groupBy("node").agg(F.array_min(able)["asks"].alias("shares"))
     return materialize(entries.join(chosen, "node").where("asks <= shares").select("shingle", "node", "size", "place", "shares"))
 
 
+def _pairs_with_leaders(lists: DataFrame, percent: int) -> DataFrame:
+    """Every node with the node that most of its shingles lead to; a shingle leads to the one in whose prefix it comes first."""
+    leaders = lists.groupBy("shingle").agg(F.min(F.struct("place", "node", "size")).alias("leader"))
+    led = lists.join(leaders, "shingle").where("node != leader.node")
+    overlap = F.ceil((F.col("size") + F.col("leader.size")) * percent / (100 + percent))
+    led = led.where((F.col("place") <= F.col("size") - overlap) & (F.col("leader.place") <= F.col("leader.size") - overlap))
+    led = led.groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
+    most = led.groupBy("node").agg(F.max(F.struct("n", "leader"))["leader"].alias("leader"))
+    return most.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+
 def _pairs_between_groups(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of different groups that share as many prefix shingles as both ask for, each pair once.
 
