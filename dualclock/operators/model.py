@@ -5,22 +5,22 @@ volume of transactions; MLlib still fits every tree on the cluster, and the
 grid's fits run in parallel threads of one session.
 
 MLlib has no setting for the fewest rows that a node needs to split. A forest
-grown with one is the full forest with every smaller inner node made a leaf, so
-one fit is cut back to each value of ``min_split``.
+grown with one is the full forest with every smaller inner node made a leaf.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Sequence
 
-from pyspark.ml.evaluation import RegressionEvaluator
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from dualclock.operators.trees import cut_predictions, forest_nodes
 from dualclock.session import output_dir
 
 # The 48 model inputs, in the order the design vector holds them.
@@ -139,59 +139,45 @@ def cut_back(model: RandomForestRegressionModel, min_splits: Sequence[int]) -> d
     return out
 
 
-def grid_search(train: DataFrame, grid: dict = GRID, folds: int = 3, seed: int = SEED, parallelism: int = 16) -> DataFrame:
+def grid_search(train: DataFrame, grid: dict = GRID, folds: int = 3, seed: int = SEED, parallelism: int = 12) -> DataFrame:
     """Mean MAE over the folds of ``train`` (columns features, label, fold) for every setting.
 
-    Every (setting, fold) fit is an independent MLlib job, so all of them are
-    submitted together from a thread pool and the scheduler overlaps them.
-    Settings that differ only in ``min_split`` share one fit, cut back to each
-    value and scored on its own. Returns one row per setting with ``mean_cv_mae`` and ``is_best`` (lowest mean, ties to the
-    first listed setting).
+    Only the settings that change how a tree grows are fitted apart. The rest are read off the largest forest: its first
+    trees are a smaller forest, and a tree that stops at an earlier level or at small nodes is the full tree cut there. The
+    fits are independent MLlib jobs and run from a thread pool; all settings are then scored in one pass over the trees.
+    Returns one row per setting with ``mean_cv_mae`` and ``is_best`` (lowest mean, ties to the first listed setting).
     """
     from concurrent.futures import ThreadPoolExecutor
 
     spark = train.sparkSession
-    data = with_vector(train).select("vec", F.col("label").cast("double").alias("label"), F.col("fold").cast("int").alias("fold"))
+    data = with_vector(train).select("vec", "features", F.col("label").cast("double").alias("label"), F.col("fold").cast("int").alias("fold"))
     data = data.coalesce(1).cache()
     settings = grid_settings(grid)
-    distinct: dict = {}
-    for s in settings:
-        distinct.setdefault((s["num_trees"], s["max_depth"], s["min_leaf"], s["max_features"]), s)
-    evaluator = RegressionEvaluator(metricName="mae", labelCol="label", predictionCol="prediction")
-    fold_data = [(data.filter(F.col("fold") != f), data.filter(F.col("fold") == f)) for f in range(folds)]
-
-    def run(job):
-        key, f = job
-        fit_on, score_on = fold_data[f]
-        forests = cut_back(_forest(distinct[key], seed).fit(fit_on), grid["min_split"])
-        return [((*key, n), evaluator.evaluate(forest.transform(score_on))) for n, forest in forests.items()]
-
-    jobs = [(k, f) for k in distinct for f in range(folds)]
+    grown = list(itertools.product(range(folds), grid["min_leaf"], grid["max_features"]))
+    largest = {"num_trees": max(grid["num_trees"]), "max_depth": max(grid["max_depth"])}
+
+    def nodes_of(fit: int) -> DataFrame:
+        fold, min_leaf, max_features = grown[fit]
+        model = _forest(largest | {"min_leaf": min_leaf, "max_features": max_features}, seed).fit(data.where(F.col("fold") != fold))
+        return forest_nodes(model).withColumn("fit", F.lit(fit))
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        done = list(itertools.chain.from_iterable(pool.map(run, jobs)))
+        nodes = functools.reduce(DataFrame.union, pool.map(nodes_of, range(len(grown))))
+    rows = data.select("features", "label", "fold").toPandas()  # one row per training day and copy
     data.unpersist()
-    per_key: dict = {}
-    for key, mae in done:
-        per_key.setdefault(key, []).append(mae)
-    rows = []
-    for s in settings:
-        key = (s["num_trees"], s["max_depth"], s["min_leaf"], s["max_features"], s["min_split"])
-        maes = per_key[key]
-        rows.append((int(s["num_trees"]), int(s["max_depth"]), int(s["min_split"]), int(s["min_leaf"]), str(s["max_features"]), float(sum(maes) / len(maes))))
-    best = min(range(len(rows)), key=lambda i: (rows[i][5], i))
-    out = [(*r, 1 if i == best else 0) for i, r in enumerate(rows)]
-    schema = T.StructType(
-        [
-            T.StructField("num_trees", T.IntegerType()),
-            T.StructField("max_depth", T.IntegerType()),
-            T.StructField("min_split", T.IntegerType()),
-            T.StructField("min_leaf", T.IntegerType()),
-            T.StructField("max_features", T.StringType()),
-            T.StructField("mean_cv_mae", T.DoubleType()),
-            T.StructField("is_best", T.IntegerType()),
-        ]
-    )
-    return spark.createDataFrame(out, schema)
+    held_out = [rows[rows["fold"] == fold] for fold, _, _ in grown]
+    cuts = list(itertools.product(grid["max_depth"], grid["min_split"]))
+    sums = cut_predictions(nodes, [np.stack(r["features"]) if len(r) else np.empty((0, 1)) for r in held_out], cuts, grid["num_trees"])
+    maes: dict = {}
+    for fit, num_trees, total in sums:
+        fold, min_leaf, max_features = grown[fit]
+        errors = np.abs(total / num_trees - held_out[fit]["label"].to_numpy()).mean(1)
+        for (max_depth, min_split), mae in zip(cuts, errors, strict=True):
+            maes.setdefault((num_trees, max_depth, min_split, min_leaf, max_features), []).append(float(mae))
+    scores = [float(np.mean(maes[tuple(s.values())])) for s in settings]
+    best = int(np.argmin(scores))
+    out = [(*s.values(), score, int(i == best)) for i, (s, score) in enumerate(zip(settings, scores, strict=True))]
+    return spark.createDataFrame(out, "num_trees int, max_depth int, min_split int, min_leaf int, max_features string, mean_cv_mae double, is_best int")
 
 
 def best_setting(results: DataFrame) -> dict:

@@ -561,3 +561,75 @@ ALL_SQL = {
     "crop_box": CROP_BOX_SQL,
     "kept_frame_files": KEPT_FRAME_FILES_SQL,
 }
+
+_PAYMENT = "transaction_datetime, operation_amount, response_status_cde, authorisation_response_cde, fraud_acceptor_cde, merchant_name, mcc, pan_encrypted"
+
+MERGED_CTE = f"""
+both_extracts AS (
+  SELECT {TXN_COLUMNS}, 0 AS is_recent FROM card_txn_hist UNION ALL SELECT {TXN_COLUMNS}, 1 FROM card_txn_recent
+),
+scored AS (SELECT * REPLACE (CASE WHEN isnan(fraud_sp) THEN NULL ELSE fraud_sp END AS fraud_sp) FROM both_extracts),
+agreed AS (SELECT id FROM (SELECT DISTINCT id, {_PAYMENT} FROM scored) GROUP BY id HAVING COUNT(*) = 1),
+merged AS (
+  SELECT {TXN_COLUMNS} FROM scored SEMI JOIN agreed USING (id)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY fraud_sp IS NOT NULL DESC, fraud_classification_datetime DESC NULLS LAST, is_recent DESC, fraud_sp DESC NULLS LAST) = 1
+)
+"""
+
+MERGE_LABEL_UPDATES_SQL = f"WITH {MERGED_CTE} SELECT {TXN_COLUMNS} FROM merged"
+
+AVOIDABLE_CARD_FRAUD_SQL = f"""WITH {MERGED_CTE},
+fraud AS (SELECT *, CASE WHEN response_status_cde = 'ACCP' THEN operation_amount ELSE 0 END AS y FROM merged WHERE fraud_sp > 0),
+card_log AS (SELECT * FROM card_status_hist UNION ALL SELECT * FROM card_status_recent),
+cards AS (SELECT pan_encrypted, MIN(transaction_datetime) AS first_fraud_at, MIN(fraud_classification_datetime) AS known_at FROM fraud GROUP BY 1),
+timed AS (
+  SELECT *, (SELECT MIN(l.transaction_datetime) FROM card_log l
+    WHERE l.pan_encrypted = cards.pan_encrypted AND l.new_card_status IN ('06', '09') AND l.transaction_datetime >= cards.first_fraud_at) AS cancelled_at
+  FROM cards
+)
+SELECT pan_encrypted, first_fraud_at, known_at, cancelled_at,
+  CAST(SUM(y) AS DECIMAL(28,2)) AS fraud_amount,
+  CAST(SUM(CASE WHEN transaction_datetime > known_at THEN y ELSE 0 END) AS DECIMAL(28,2)) AS amount_after_known,
+  CAST(SUM(CASE WHEN transaction_datetime > cancelled_at THEN y ELSE 0 END) AS DECIMAL(28,2)) AS amount_after_cancelled
+FROM timed JOIN fraud USING (pan_encrypted) GROUP BY ALL"""
+
+LABEL_CORRECTION_BACKTEST_SQL = """WITH points AS (SELECT CAST(unnest(range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS DATE) AS checkpoint),
+pay AS (
+  SELECT CAST(transaction_datetime AS DATE) AS day, CAST(fraud_classification_datetime AS DATE) AS known_day,
+    fraud_sp > 0 AND NOT isnan(fraud_sp) AS fraud,
+    CASE WHEN fraud_sp > 0 AND NOT isnan(fraud_sp) AND response_status_cde = 'ACCP' THEN operation_amount ELSE 0 END AS y,
+    CAST(floor((epoch(date_trunc('second', fraud_classification_datetime)) - epoch(date_trunc('second', transaction_datetime))) / 86400.0) AS BIGINT) AS delay
+  FROM card_txn_hist
+),
+seen AS (SELECT checkpoint, delay FROM points JOIN pay ON day < checkpoint AND known_day <= checkpoint WHERE fraud),
+curve AS (
+  SELECT c.checkpoint, c.delay, (SELECT COUNT(*) FROM seen s WHERE s.checkpoint = c.checkpoint AND s.delay <= c.delay) / (SELECT COUNT(*) FROM seen s WHERE s.checkpoint = c.checkpoint) AS share
+  FROM (SELECT DISTINCT checkpoint, delay FROM seen WHERE delay >= 0) c
+),
+days AS (
+  SELECT checkpoint, day, CAST(checkpoint - day AS INTEGER) AS age,
+    CAST(SUM(CASE WHEN known_day <= checkpoint THEN y ELSE 0 END) AS DECIMAL(28,2)) AS known_amount, CAST(SUM(y) AS DECIMAL(28,2)) AS final_amount
+  FROM points JOIN pay ON checkpoint - day BETWEEN 1 AND 30 GROUP BY 1, 2
+),
+factors AS (SELECT *, (SELECT MAX_BY(share, delay) FROM curve c WHERE c.checkpoint = days.checkpoint AND c.delay <= days.age) AS correction_factor FROM days)
+SELECT checkpoint, day, age, known_amount, correction_factor, CAST(known_amount AS DOUBLE) / correction_factor AS estimated_amount, final_amount FROM factors"""
+
+LABEL_DELAY_DISTRIBUTION_SQL = f"""WITH {BASE},
+f AS (
+  SELECT GREATEST(0, known_day - day) AS delay, DATE '2025-06-06' - 1 - day AS seen_up_to FROM t
+  WHERE fraud_label = 1 AND day < DATE '2025-06-06' AND known_day < DATE '2025-06-06'
+),
+counts AS (
+  SELECT d.delay, (SELECT COUNT(*) FROM f WHERE f.delay = d.delay) AS labelled, (SELECT COUNT(*) FROM f WHERE f.delay <= d.delay AND d.delay <= f.seen_up_to) AS at_risk
+  FROM (SELECT DISTINCT delay FROM f) d
+)
+SELECT CAST(delay AS INTEGER) AS delay_days, labelled, at_risk,
+  100.0 * COALESCE((SELECT PRODUCT(1 - e.labelled / e.at_risk) FROM counts e WHERE e.delay > c.delay), 1) AS pct_labelled
+FROM counts c"""
+
+LABEL_JOB_SQL: dict[str, str] = {
+    "merge_label_updates": MERGE_LABEL_UPDATES_SQL,
+    "avoidable_card_fraud": AVOIDABLE_CARD_FRAUD_SQL,
+    "label_correction_backtest": LABEL_CORRECTION_BACKTEST_SQL,
+    "label_delay_distribution": LABEL_DELAY_DISTRIBUTION_SQL,
+}
