@@ -79,6 +79,12 @@ def corrected_days(inp: Inputs, as_of: dt.date = DEFAULT_AS_OF, lookup: str = "e
     )
 
 
+def test_labels(corrected: DataFrame, train=TRAIN_RANGE, test=TEST_RANGE) -> DataFrame:
+    """What a forecast of each test day is measured against: its corrected amount, else that of the next test day, else 0."""
+    days = fill_along(time_split(corrected, train, test).where("split = 'test'"), ["corrected_accepted_fraud_amount"])
+    return days.select("day", F.coalesce("corrected_accepted_fraud_amount", F.lit(0.0)).alias("actual"))
+
+
 def peak_rows(corrected: DataFrame, threshold: float = 100000.0, copies: int = 5, train=TRAIN_RANGE, test=TEST_RANGE) -> DataFrame:
     days = time_split(corrected, train, test).filter(F.col("split") == "train")
     return oversample_peaks(days, threshold, copies).select("day", "copy", "is_peak", "corrected_accepted_fraud_amount")

@@ -69,6 +69,7 @@ from dualclock.sources.tables import (
     write_table,
 )
 from dualclock.streaming import jobs as st
+from dualclock.streaming.crowd import crowd_per_minute, follow_crowd
 
 
 def _txn(spark: SparkSession, d: str) -> DataFrame:
@@ -551,6 +552,15 @@ def live_surfer_count_stream_job(spark, d):
     return spark.read.parquet(f"{out}/data").select("frame_id", "camera_id", "frame_ts", "surfers")
 
 
+def live_crowd_per_minute_job(spark, d):
+    """Follow the detections as a stream, twice: the second run resumes and changes nothing."""
+    out = output_dir(spark, "crowd")
+    dets = st.read_table_stream(spark, table_path(d, "frame_detections"), DETECTIONS_SCHEMA)
+    for _ in range(2):
+        follow_crowd(dets, _classes(spark, d), out)
+    return crowd_per_minute(spark, out)
+
+
 def _kept_stream(spark, d, out: str) -> str:
     """Throttle the frame table as a stream and return the folder of the kept frames."""
     frames = st.read_table_stream(spark, table_path(d, "camera_frames"), FRAMES_SCHEMA)

@@ -500,6 +500,12 @@ FROM camera_frames"""
 READ_FRAMES_STREAM_SQL = "SELECT frame_id, camera_id, frame_ts, image FROM camera_frames"
 
 # Query name -> reference SQL.
+LIVE_CROWD_PER_MINUTE_SQL = f"""WITH counts AS (
+  SELECT camera_id, frame_id, frame_ts, MAX(surfers) AS surfers FROM ({SURFER_COUNT_PER_FRAME_SQL}) GROUP BY ALL
+)
+SELECT camera_id, date_trunc('minute', frame_ts) AS minute, COUNT(*) AS frames, COUNT(*) - COUNT(surfers) AS failed_frames, AVG(surfers) AS avg_surfers, CAST(MAX(surfers) AS INTEGER) AS max_surfers
+FROM counts GROUP BY 1, 2"""
+
 ALL_SQL = {
     "load_transactions": LOAD_TRANSACTIONS_SQL,
     "load_card_status": LOAD_CARD_STATUS_SQL,
@@ -560,6 +566,7 @@ ALL_SQL = {
     "throttle_frames_stream": THROTTLE_FRAMES_SQL,
     "crop_box": CROP_BOX_SQL,
     "kept_frame_files": KEPT_FRAME_FILES_SQL,
+    "live_crowd_per_minute": LIVE_CROWD_PER_MINUTE_SQL,
 }
 
 _PAYMENT = "transaction_datetime, operation_amount, response_status_cde, authorisation_response_cde, fraud_acceptor_cde, merchant_name, mcc, pan_encrypted"
