@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 import re
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -31,8 +33,8 @@ def parse_ranks(data: bytes) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
-#: About as many bytes of text share one vocabulary; it bounds a task's memory.
-_CHARS = 12_000_000
+#: Texts are encoded together up to so many bytes, and so many ids are decoded at once; both bound a task's memory.
+_BYTES, _IDS = 4_000_000, 500_000
 
 
 class Vocabulary:
@@ -116,7 +118,8 @@ class Vocabulary:
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all ids, one after another, and where each group of ids starts in them."""
         sizes = self.lengths[ids]
-        return self.data[spread(self.offsets[ids], sizes)], np.append(0, np.cumsum(sizes))[starts]
+        parts = [self.data[spread(self.offsets[ids[k : k + _IDS]], sizes[k : k + _IDS])] for k in range(0, len(ids), _IDS)]
+        return np.concatenate([self.data[:0], *parts]), np.append(0, np.cumsum(sizes))[starts]
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -193,8 +196,9 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            rows = max(1, int(len(texts) * _CHARS / max(1, texts.nbytes)))
-            parts = [encode_texts(_vocabulary(tokens), texts[k : k + rows].to_pylist()) for k in range(0, len(texts), rows)]
+            size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(size // _BYTES)) + 1).tolist(), len(texts)]
+            parts = [encode_texts(_vocabulary(tokens), texts[a:b].to_pylist()) for a, b in itertools.pairwise(cuts)]
             lists = [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found, pa.int32())) for found, starts in parts]
             return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *lists])
 
