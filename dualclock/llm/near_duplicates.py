@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
@@ -22,16 +22,13 @@ SHINGLE_WORDS = 5
 #: At similarity 0.8 a pair agrees on at least one of 20 bands of 4 lanes in all but 3 of 100,000 cases.
 BANDS, LANES = 20, 4
 
-#: Documents of a band that are still apart are compared with so many that follow in the order of their other bands.
-_NEIGHBOURS = 4
-
-#: Every further round compares the documents of a band that is still apart with this many times more leaders.
-_MORE_LEADERS = 6
-
 #: Shingles are counted in so many parts to rule out pairs without their texts.
 _PARTS = 128
 
-_SKETCH = StructType([StructField("bag", ArrayType(LongType())), StructField("bands", ArrayType(LongType())), StructField("counts", BinaryType())])
+#: A document marks each of its shingles in so many 64-bit numbers; marks that only one of two documents has tell them apart.
+_MARKS = 16
+
+_SKETCH = StructType([StructField("bag", ArrayType(LongType())), StructField("bands", ArrayType(LongType())), StructField("counts", BinaryType()), StructField("size", LongType()), StructField("marks", ArrayType(LongType()))])
 
 #: Bytes of text whose signatures are drawn at once.
 _BLOCK = 6_000_000
@@ -97,10 +94,10 @@ def signatures(owner: np.ndarray, elements: np.ndarray, weights: np.ndarray, bag
 
 @F.pandas_udf(_SKETCH)
 def _sketch(texts: pd.Series) -> pd.DataFrame:
-    """A 128-bit digest of the whole bag, one hash for each band of the signature, and the shingles in each part; null for texts without words."""
+    """A 128-bit digest of the whole bag, one hash for each band of the signature, the shingles in each part and in all, and their marks; null for texts without words."""
     values = [t if isinstance(t, str) else None for t in texts]
     step = max(1, len(values) * _BLOCK // max(1, sum(len(t or "") for t in values)))
-    bags, bands, counts = [], [], []
+    bags, bands, counts, sizes, marks = [], [], [], [], []
     for k in range(0, len(values), step):
         n = len(values[k : k + step])
         owner, elements, weights = shingle_bags(values[k : k + step])
@@ -117,7 +114,12 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
         bands += [row if ok else None for row, ok in zip(band.view(np.int64).tolist(), filled, strict=True)]
         parts = np.bincount(owner * _PARTS + (elements % np.uint64(_PARTS)).astype(np.int64), weights, n * _PARTS)
         counts += [row.tobytes() if ok else None for row, ok in zip(parts.astype(np.uint32).reshape(n, _PARTS), filled, strict=True)]
-    return pd.DataFrame({"bag": pd.Series(bags, dtype=object), "bands": pd.Series(bands, dtype=object), "counts": pd.Series(counts, dtype=object)})
+        sizes += parts.reshape(n, _PARTS).sum(1).astype(np.int64).tolist()
+        bits = np.zeros(n * _MARKS, np.uint64)
+        place = (elements >> np.uint64(32)) % np.uint64(64 * _MARKS)
+        np.bitwise_or.at(bits, owner * _MARKS + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+        marks += bits.view(np.int64).reshape(n, _MARKS).tolist()
+    return pd.DataFrame({"bag": pd.Series(bags, dtype=object), "bands": pd.Series(bands, dtype=object), "counts": pd.Series(counts, dtype=object), "size": sizes, "marks": marks})
 
 
 @F.pandas_udf(DoubleType())
@@ -151,55 +153,58 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     has a null class). Rows that repeat an id are in one class.
 
     All documents that agree on a band are compared with one of them, their leader, which joins most groups of copies at once.
-    Where a band still holds several classes, its documents are put in the order of their other bands, which brings the most
-    alike together, and compared with the next ones and with a second leader. Bands that are apart even then go on with more
-    leaders each round until every document of such a band has been one, so no link between documents that share a band is
-    lost. Two documents of one class need no link of their own, and counts of shingles rule out most other pairs before their
-    texts are fetched; still, the pairs of a large group of half-similar texts grow with its square.
+    Where a band still holds several classes, the others are compared with one more document of the largest, and then documents
+    of different classes with each other. So no link between documents that share a band is lost, and no pairs are formed within
+    a class. Marks of their shingles bound how similar two documents can be, which rules out most pairs of a large group of
+    half-similar texts as they meet.
     """
     sketch = materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", _sketch("text").alias("s")).select("doc_id", "s.*"))
-    bags = materialize(sketch.where(F.col("bag").isNotNull()).groupBy("bag").agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands"), F.min("counts").alias("counts")))
-    other = [F.get("bands", (F.col("band") + k) % BANDS).alias(f"next_{k}") for k in (1, 2)]
-    bands = bags.select("id", "bands", F.posexplode("bands").alias("band", "hash")).select("id", "band", "hash", *other)
+    bags = materialize(sketch.where(F.col("bag").isNotNull()).groupBy("bag").agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands"), F.min("counts").alias("counts"), F.min("size").alias("size"), F.min("marks").alias("marks")))
+    bands = bags.select("id", F.posexplode("bands").alias("band", "hash"))
     leaders = bands.groupBy("band", "hash").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     bands = materialize(bands.join(leaders, ["band", "hash"]))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(bands.select("id").distinct(), "id")
     texts = materialize(texts.groupBy("id").agg(F.min("text").alias("text")))
 
     links = materialize(_similar(bands.where("id != leader").select("leader", "id"), texts, threshold))
-    labelled = _label(bands.where("size > 2"), components(links))
-    apart = labelled.groupBy("band", "hash").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    labelled = labelled.join(apart.select("band", "hash"), ["band", "hash"])
-    order = Window.partitionBy("band", "hash").orderBy("next_1", "next_2", "id")
-    member = F.struct("id", "class")
-    nearby = [F.lead(member, k).over(order) for k in range(1, _NEIGHBOURS + 1)]
-    second = F.first(member).over(order)
-    pairs = labelled.select("id", "class", "leader", F.array(second, *nearby).alias("near"))
-    pairs = pairs.withColumn("near", F.explode("near"))
-    pairs = pairs.where((F.col("class") != F.col("near.class")) & (F.col("near.id") != F.col("leader")) & (F.col("id") != F.col("leader")))
-    counts = bags.select("id", "counts")
-    links = materialize(links.union(_similar(pairs.select("id", "near.id"), texts, threshold, counts)))
-    classes = components(links)
-    tried, most = 0, _MORE_LEADERS
-    members = labelled.select("band", "hash", "id")
-    while True:
-        labelled = _label(members.select("band", "hash", "id"), classes)
-        apart = labelled.groupBy("band", "hash").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
-        apart = apart.where((F.col("low") != F.col("high")) & (F.col("size") > max(2, tried))).select("band", "hash")
-        order = Window.partitionBy("band", "hash").orderBy(F.xxhash64("id"), "id")
-        members = materialize(labelled.join(apart, ["band", "hash"]).withColumn("rank", F.row_number().over(order)))
-        if members.isEmpty():
-            break
-        new = members.where(F.col("rank").between(tried + 1, most)).select("band", "hash", F.col("id").alias("other"), F.col("class").alias("other_class"), F.col("rank").alias("other_rank"))
-        pairs = members.join(new, ["band", "hash"]).where((F.col("class") != F.col("other_class")) & (F.col("rank") > F.col("other_rank")))
-        links = materialize(links.union(_similar(pairs.select("other", "id"), texts, threshold, counts)))
-        classes = components(links)
-        tried, most = most, most * _MORE_LEADERS
+    members = _apart(_label(bands.where("size > 2").select("band", "hash", "id"), components(links)))
+    second = members.where("class = main").groupBy("band", "hash").agg(F.min_by("id", F.xxhash64("id")).alias("second"))
+    pairs = members.where("class != main").join(second, ["band", "hash"]).select("second", "id")
+    links = materialize(links.union(_similar(pairs, texts, threshold)))
+    members = _apart(_label(members.select("band", "hash", "id"), components(links)))
+    pairs = _pairs_between_classes(members, bags, threshold)
+    classes = components(links.union(_similar(pairs, texts, threshold, bags.select("id", "counts"))))
     of_bag = _label(bags.select("bag", "id"), classes).select("bag", "class")
     found = sketch.select("doc_id", "bag").join(of_bag, "bag", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
     return found.union(docs.where(F.col("doc_id").isNull()).select("doc_id", F.col("doc_id").alias("class_id")))
 
 
+def _apart(members: DataFrame) -> DataFrame:
+    """The members of bands that hold several classes, with the largest class of the band in ``main``."""
+    classes = members.groupBy("band", "hash", "class").agg(F.count("*").alias("n")).groupBy("band", "hash")
+    main = classes.agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    return materialize(members.join(main.drop("classes"), ["band", "hash"]))
+
+
+def _pairs_between_classes(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ids that share a band, are in different classes and may be similar enough, judging by their marks.
+
+    Of two classes in a band, one at least isn't its largest; only the documents outside the largest look for partners. A mark
+    that only one document has stands for a shingle, or more, that the other lacks.
+    """
+    unmarked = F.col("size") - sum(F.bit_count(F.get("marks", F.lit(k))) for k in range(_MARKS))  # shingles that share a mark
+    members = members.join(bags.select("id", "size", "marks", unmarked.alias("unmarked")), "id")
+    names = ["id", "class", "size", "marks", "unmarked"]
+    one, two = (members.select("band", "hash", "main", *[F.col(c).alias(f"{c}_{k}") for c in names]) for k in (1, 2))
+
+    both = sum(F.bit_count(F.get("marks_1", F.lit(k)).bitwiseAND(F.get("marks_2", F.lit(k)))) for k in range(_MARKS))
+    overlap = (F.col("size_1") + F.col("size_2")) * threshold / (1 + threshold)
+    able = both >= overlap - F.least("unmarked_1", "unmarked_2") - 1e-6
+    once = (F.col("class_2") == F.col("main")) | (F.col("id_1") < F.col("id_2"))
+    met = one.where("class_1 != main").join(two.drop("main"), ["band", "hash"]).where((F.col("class_1") != F.col("class_2")) & once & able)
+    return met.select(F.least("id_1", "id_2").alias("a"), F.greatest("id_1", "id_2").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, counts: DataFrame | None = None) -> DataFrame:
     """The pairs of ids whose texts are similar enough, each once, as columns a and b; ``counts`` rule out pairs beforehand."""
     pairs = pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
