@@ -126,7 +126,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     parts = mix_sources(docs, **options).where("words > 0")
     taken = parts.groupBy(F.col("doc_id").alias("mixed_id"), "copy", "size").agg(F.sum("words").alias("taken_words"))
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("taken_words").cast("int"))
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    text = F.when(F.col("taken_words") < F.col("size"), F.array_join(words, " ")).otherwise(docs["text"])
-    return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
+    words = F.slice(F.regexp_extract_all("document.text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("taken_words").cast("int"))
+    # As one struct, the documents can have columns of any name.
+    whole = docs.select(F.struct("*").alias("document"))
+    joined = whole.join(taken, F.col("document.doc_id").eqNullSafe(F.col("mixed_id")))
+    text = F.when(F.col("taken_words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("document.text"))
+    return joined.select(*[text.alias("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns])

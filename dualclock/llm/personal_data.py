@@ -24,8 +24,9 @@ KINDS = ("email", "ip", "card", "phone")
 _TAGS = 1 + 2 * len(KINDS)
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
+#: Starts at the first digit of a number only: a match from a later one would need the same dots.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\s]")
@@ -63,7 +64,7 @@ def _emails(text: str) -> Iterator[Span]:
     end, at = 0, text.find("@")
     border = 0
     while at >= 0:
-        start = at - len(_tail(text, max(end, border), at))
+        start = at - _name_size(text, max(end, border), at)
         domain = _DOMAIN.match(text, at + 1)
         if start < at and domain:
             yield start, domain.end()
@@ -72,14 +73,14 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(end, border))
 
 
-def _tail(text: str, low: int, high: int) -> str:
-    """The longest run of address characters that ends at ``high`` and starts no earlier than ``low``."""
+def _name_size(text: str, low: int, high: int) -> int:
+    """Length of the longest run of address characters that ends at ``high`` and starts no earlier than ``low``, read backwards."""
     size = 64
     while True:
         start = max(low, high - size)
-        run = _LOCAL.search(text[start:high])[0]
+        run = _LOCAL.match(text[start:high][::-1])[0]
         if start == low or len(run) < high - start:
-            return run
+            return len(run)
         size *= 4
 
 
@@ -239,20 +240,26 @@ def find_spans(texts: list[str | None], tagger: Tagger) -> list[list[tuple[str,
     found = [[(*span, True) for span in base_spans(t)] if t else [] for t in texts]
     stretches = [(k, *piece) for k, t in enumerate(texts) if t for piece in _stretches(t)]
     tagged = tagger.decode([[m[0] for m in tokens] for _, tokens, _, _ in stretches])
+    text, taken = -1, bytearray()
     for (k, tokens, low, high), tags in zip(stretches, tagged, strict=True):
+        if k != text:
+            text, taken = k, bytearray(len(texts[k]))  # marks the characters of all spans found so far
+            for _, a, b, _ in found[k]:
+                taken[a:b] = b"\1" * (b - a)
         place = 0
         while place < len(tags):
             kind, stop = tags[place], place + 1
             while kind and stop < len(tags) and tags[stop] == kind + kind % 2:
                 stop += 1
             start, end = tokens[place].start(), tokens[stop - 1].end()
-            if kind and low <= place < high and all(end <= a or b <= start for _, a, b, _ in found[k]):
+            if kind and low <= place < high and taken.find(1, start, end) < 0:
                 name = KINDS[(kind - 1) // 2]
                 shown = texts[k][start:end].replace(" ", ".") if name == "ip" else texts[k][start:end]
                 digits = len(re.sub("[^0-9]", "", shown))
                 # An address has a name, an at sign and a domain; numbers may be written in one group.
                 if 7 <= digits <= 15 if name == "phone" else _valid(name, shown) and (name != "email" or stop - place > 2):
                     found[k].append((name, start, end, False))
+                    taken[start:end] = b"\1" * (end - start)
             place = stop
     return [sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])) for spans in found]
 

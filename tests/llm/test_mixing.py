@@ -46,5 +46,16 @@ def test_sources_meet_their_targets(spark):
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_documents_may_have_columns_of_any_name(spark):
+    """Extra columns named like those that the mix works with keep their values."""
+    extra = ["size", "copy", "mixed_id", "taken_words", "document", "slot", "a.b"]
+    rows = [(i, "w " * (i % 9), f"s{i % 3}", *[f"{c}{i}" for c in extra]) for i in range(60)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *extra])
+    mixed = mixed_documents(docs, block_words=16)
+    assert mixed.columns == docs.columns
+    found = mixed.collect()
+    assert found and all(tuple(r)[3:] == tuple(f"{c}{r.doc_id}" for c in extra) for r in found)
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import pytest
 import tiktoken
@@ -93,6 +94,17 @@ def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def test_time_grows_with_the_length_of_odd_runs():
+    """A million digits, address characters and numbers in a row take seconds; the texts are made up."""
+    long = 1_000_000
+    texts = ["1" * long, "a" * long + "@mail.example", "a" * long + "!" + "b" * 999 + "@mail.example", "1.2.3.4.5." * 20_000, "call 0171 555 0199 or " * 5_000]
+    began = time.monotonic()
+    found = find_spans(texts, trained_tagger())
+    assert time.monotonic() - began < 60
+    assert [s[:3] for s in found[1]] == [("email", 0, long + 13)] and found[2][0][:3] == ("email", long + 1, long + 1013)
+    assert len(found[4]) == 5_000
+
+
 def test_counts_and_digests_of_base_patterns_equal_plain_searches(spark, data_root):
     """Leftmost matches of each pattern over whole texts, without those that fail their check."""
     patterns = {
