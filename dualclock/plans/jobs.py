@@ -70,6 +70,7 @@ from dualclock.sources.tables import (
 )
 from dualclock.streaming import jobs as st
 from dualclock.streaming.crowd import crowd_per_minute, follow_crowd
+from dualclock.streaming.tracks import follow_people, people_seen
 
 
 def _txn(spark: SparkSession, d: str) -> DataFrame:
@@ -561,6 +562,15 @@ def live_crowd_per_minute_job(spark, d):
     return crowd_per_minute(spark, out)
 
 
+def surfer_tracks_job(spark, d):
+    """Follow surfers through the stream of detections, twice: the second run resumes and changes nothing."""
+    out = output_dir(spark, "tracks")
+    dets = st.read_table_stream(spark, table_path(d, "frame_detections"), DETECTIONS_SCHEMA)
+    for _ in range(2):
+        follow_people(dets, _classes(spark, d), out)
+    return people_seen(spark, out)
+
+
 def _kept_stream(spark, d, out: str) -> str:
     """Throttle the frame table as a stream and return the folder of the kept frames."""
     frames = st.read_table_stream(spark, table_path(d, "camera_frames"), FRAMES_SCHEMA)

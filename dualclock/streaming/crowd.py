@@ -16,7 +16,8 @@ _FRAME = ["camera_id", "frame_id", "frame_ts"]
 _MINUTE = "frame_ts - make_dt_interval(0, 0, 0, extract(SECOND FROM frame_ts))"
 
 
-def _store(rows: DataFrame, path: str, batch: int) -> None:
+def store_parts(rows: DataFrame, path: str, batch: int) -> None:
+    """Store what a micro-batch found, by day; the same batch replaces what it stored before."""
     parts = rows.withColumn("batch", F.lit(batch)).write.partitionBy("day", "batch")
     parts.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
@@ -41,10 +42,10 @@ def follow_crowd(detections: DataFrame, classes: DataFrame, out: str, label: str
 
     def revise(arrived: DataFrame, batch: int) -> None:
         frames = count_label(arrived, classes, label).withColumns({"minute": F.expr(_MINUTE), "day": F.to_date("frame_ts")})
-        _store(frames.groupBy("day", "minute", *_FRAME).agg(F.max("surfers").alias("surfers")), f"{out}/frames", batch)
+        store_parts(frames.groupBy("day", "minute", *_FRAME).agg(F.max("surfers").alias("surfers")), f"{out}/frames", batch)
         stored = spark.read.option("basePath", f"{out}/frames").parquet(f"{out}/frames").where(F.col("batch") <= batch)
         touched = stored.where(F.col("batch") == batch).select("day", "camera_id", "minute").distinct()
-        _store(minute_levels(stored.join(touched, ["day", "camera_id", "minute"], "left_semi")), f"{out}/minutes", batch)
+        store_parts(minute_levels(stored.join(touched, ["day", "camera_id", "minute"], "left_semi")), f"{out}/minutes", batch)
 
     query = detections.writeStream.foreachBatch(revise).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
