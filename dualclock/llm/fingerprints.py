@@ -30,8 +30,12 @@ _LARGER = (6, 24, 96)
 _CELL = "struct<cell: bigint, n: int, key: bigint, check: bigint>"
 _CHANGE = "struct<key: bigint, n: int>"
 
-#: Documents in a range of ids, on average.
-_RANGE_ROWS = 2000
+#: A paragraph is a line, or a piece of a longer one. Pieces end after 64 characters or more where a word ends in certain
+#: letters, so that a change moves the borders near it only, and after 144 characters at the latest.
+_PIECE = r"[^\n]{64,142}?[dgy.] |[^\n]{1,144}"
+
+#: Documents in a range of ids, on average, and the number of quantiles at which ranges are cut first.
+_RANGE_ROWS, _QUANTILES = 2000, 1000
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -40,9 +44,9 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """64-bit digests of the distinct paragraphs (lines with more than white space); none for a null text."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.length(F.trim(p)) > 0)
-    return F.array_distinct(F.transform(lines, lambda p: F.xxhash64(F.trim(p))))
+    """64-bit digests of the distinct paragraphs with more than white space; none for a null text."""
+    pieces = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE), F.lit(0)), lambda p: F.trim(p))
+    return F.array_distinct(F.transform(F.filter(pieces, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
 def _check(digest: Column) -> Column:
@@ -61,21 +65,21 @@ def _cells(digest: Column, count: Column, size: Column) -> Column:
 
 
 def _combine(cells: Column) -> Column:
-    """One entry for each cell, without empty ones."""
-    start = F.struct(F.array().cast(f"array<{_CELL}>").alias("done"), F.lit(None).cast(_CELL).alias("open"))
+    """One entry for each cell, without empty ones. Sorting brings the parts of a cell together, so the work grows as n log n."""
+
+    def run(ranked: Column, at: Column, end: Column) -> Column:
+        first = F.get(ranked, at)
+        return F.when(end == at + 1, first).otherwise(F.aggregate(F.slice(ranked, at + 2, end - at - 1), first, join))
 
-    def push(state: Column) -> Column:
-        last = state["open"]
-        used = last.isNotNull() & ((last["n"] != 0) | (last["key"] != 0))
-        return F.when(used, F.concat(state["done"], F.array(last))).otherwise(state["done"])
+    def join(a: Column, b: Column) -> Column:
+        joined = F.struct(a["cell"].alias("cell"), (a["n"] + b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check"))
+        return joined.cast(_CELL)
 
-    def step(state: Column, c: Column) -> Column:
-        last = state["open"]
-        merged = F.struct(last["cell"].alias("cell"), (last["n"] + c["n"]).alias("n"), last["key"].bitwiseXOR(c["key"]).alias("key"), last["check"].bitwiseXOR(c["check"]).alias("check"))
-        same = last.isNotNull() & (last["cell"] == c["cell"])
-        return F.when(same, F.struct(state["done"].alias("done"), merged.alias("open"))).otherwise(F.struct(push(state).alias("done"), c.alias("open")))
+    def runs(ranked: Column) -> Column:
+        places = F.array_compact(F.transform(ranked, lambda c, i: F.when((i == 0) | (c["cell"] != F.get(ranked, i - 1)["cell"]), i)))
+        return _bind(places, lambda starts: F.transform(starts, lambda at, k: run(ranked, at, F.coalesce(F.get(starts, k + 1), F.size(ranked)))))
 
-    return F.aggregate(F.sort_array(cells), start, step, push)
+    return F.filter(_bind(F.sort_array(cells), runs), lambda c: (c["n"] != 0) | (c["key"] != 0))
 
 
 def entries(digests: Column, count: int, size: Column) -> Column:
@@ -141,29 +145,48 @@ def as_text(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", c["cell"], c["n"], F.hex(c["key"]), F.hex(c["check"]))), ",")
 
 
+def id_ranges(docs: DataFrame) -> tuple[Column, int]:
+    """Number of the range that a document's id lies in, growing with the id, and how many ranges there are at most.
+
+    Ranges are cut at quantiles of the ids and then evenly, so they hold about ``_RANGE_ROWS`` documents however the ids are
+    spread; at worst, one holds a thousandth of all. Null ids have the last range.
+    """
+    shares = F.array(*[F.lit(k / _QUANTILES) for k in range(1, _QUANTILES)])
+    low, high, inner, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.percentile_approx("doc_id", shares), F.count("*")).first()
+    borders = sorted({b for b in (low, high, *(inner or ())) if b is not None}) or [0]
+    parts = -(-rows // (_QUANTILES * _RANGE_ROWS)) or 1
+    edges = F.lit(borders)
+    below = F.size(F.filter(edges, lambda b: b <= F.col("doc_id")))
+
+    def inside(k: Column) -> Column:
+        start, end = (F.get(edges, at).cast("double") for at in (k - 1, k))
+        part = F.floor((F.col("doc_id").cast("double") - start) / F.greatest(end - start, F.lit(1.0)) * parts)
+        return k * parts + F.coalesce(F.least(part, F.lit(parts - 1)), F.lit(0))
+
+    last = (len(borders) + 1) * parts
+    return F.when(F.col("doc_id").isNull(), last).otherwise(_bind(below, inside)).cast("long"), last
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """doc_id, text, digests, next_text and next_digests, where next is the document with the next larger id.
 
     After the last document comes the first. Ids are cut into ranges, and the first document of each range also goes to the
-    range before it, so no task sorts the whole table and every text moves once. A null id counts as the largest.
+    range before it, so no task sorts the whole table and every text moves once. A null id counts as the largest. Rows that
+    repeat an id follow each other by a hash of their texts.
     """
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high, rows = span[0] or 0, span[1] or 0, span[2]
-    width = max(1, -(-(high - low + 2) * _RANGE_ROWS // max(rows, 1)))
-    order = F.coalesce(F.col("doc_id"), F.lit(high + 1))
-    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), order.alias("order"))
-    placed = placed.withColumn("range", F.expr(f"(`order` - ({low})) div {width}"))
-    firsts = placed.groupBy("range").agg(F.min("order").alias("first"))
+    place, count = id_ranges(docs)
+    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("range"))
+    firsts = placed.groupBy("range").agg(F.min("doc_id").alias("first"))
     # One row for each range of some thousand documents.
     ranges = Window.orderBy("range")
     last = F.max("range").over(Window.partitionBy())
     firsts = firsts.select("first", F.coalesce(F.lag("range").over(ranges), last).alias("guest"))
-    if (high - low + 1) // width < DEFAULT_BROADCAST_ROWS:  # most ranges that there can be; beyond it, Spark joins by shuffle
+    if count < DEFAULT_BROADCAST_ROWS:  # most ranges that there can be; beyond it, Spark joins by shuffle
         firsts = F.broadcast(firsts)
-    rows = placed.join(firsts, placed["order"] == firsts["first"], "left")
+    rows = placed.join(firsts, placed["doc_id"].eqNullSafe(firsts["first"]), "left")
     places = F.array_compact(F.array(F.struct(F.col("range"), F.lit(0).alias("late")), F.when(F.col("guest").isNotNull(), F.struct(F.col("guest").alias("range"), F.lit(1).alias("late")))))
-    rows = rows.select("doc_id", "order", "text", paragraph_digests(F.col("text")).alias("digests"), F.explode(places).alias("place"))
-    own = Window.partitionBy("place.range").orderBy("place.late", "order")
+    rows = rows.select("doc_id", "text", paragraph_digests(F.col("text")).alias("digests"), F.explode(places).alias("place"))
+    own = Window.partitionBy("place.range").orderBy("place.late", F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     found = rows.select("doc_id", "text", "digests", "place", F.lead(F.struct("text", "digests")).over(own).alias("next"))
     return found.where("place.late = 0").select("doc_id", "text", "digests", F.col("next.text").alias("next_text"), F.col("next.digests").alias("next_digests"))
 

@@ -8,6 +8,7 @@ the fewest phrases, each weighed by the logarithm of its sample's length, wins.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,14 @@ from pyspark.sql import functions as F
 #: The answer for texts without any letter.
 UNKNOWN = "und"
 
-#: Symbols: 0 is any run of characters that are not letters, 1 a letter that no sample has, then the samples' letters.
+#: Symbols: 0 is any run of characters that are not letters, 1 whatever no sample has, then what the samples have.
 _GAP, _OTHER, _PAD = 0, 1, 255
 
+#: The most frequent letters have a symbol each. All others are spelled by three digits of this base, so that no two letters of
+#: any script are the same. Before the samples' own symbols are numbered, letters start at 2 and digits at ``_DIGITS``.
+_BASE, _DIGITS, _SPELLED = 104, 150, 254
+_POINTS = 0x110000
+
 #: Texts are read side by side in pieces of this length; a phrase ends at a piece's end.
 _PIECE = 1024
 
@@ -65,7 +71,8 @@ class LanguageModel:
     """Transition tables of all languages in one array, with -1 for "no substring goes on like this"."""
 
     languages: list[str]
-    alphabet: np.ndarray  # symbol of each code point below 65,536
+    alphabet: np.ndarray  # letter symbol of each code point, or that it is spelled
+    used: np.ndarray  # number of each letter and digit that the samples have
     table: np.ndarray  # next state of state * symbols + symbol
     roots: np.ndarray
     weights: np.ndarray  # logarithm of each sample's length
@@ -75,13 +82,18 @@ class LanguageModel:
     def fit(cls, samples: dict[str, list[str]], chars: int = 40_000) -> LanguageModel:
         """Build one automaton per language from about ``chars`` characters, shared evenly by its samples."""
         texts = {lang: " ".join(t[: max(1, chars // len(own))] for t in own) for lang, own in sorted(samples.items())}
-        letters = sorted({c for t in texts.values() for c in t.lower() if c.isalpha() and ord(c) < 0x10000})[: _PAD - 2]
-        alphabet = np.zeros(0x10000, np.uint8)
-        alphabet[[c for c in range(0x10000) if chr(c).isalpha()]] = _OTHER
-        alphabet[[ord(c) for c in letters]] = np.arange(len(letters)) + 2
-        width, tables, roots, size = len(letters) + 2, [], [], 0
-        for text in texts.values():
-            states = SuffixAutomaton(_symbols(alphabet, text).tolist()).next
+        letters = Counter(c for t in texts.values() for c in t.lower() if c.isalpha())
+        frequent = sorted(letters, key=lambda c: (-letters[c], c))[: _DIGITS - 2]
+        alphabet = np.zeros(_POINTS, np.uint8)
+        alphabet[[c for c in range(_POINTS) if chr(c).isalpha()]] = _SPELLED
+        alphabet[[ord(c) for c in frequent]] = np.arange(len(frequent)) + 2
+        spelled = [_spell(alphabet, text) for text in texts.values()]
+        present = np.unique(np.concatenate([np.array([_GAP], np.uint8), *spelled]))[1:]
+        used = np.full(256, _OTHER, np.uint8)
+        used[_GAP], used[present] = _GAP, np.arange(len(present)) + 2
+        width, tables, roots, size = len(present) + 2, [], [], 0
+        for symbols in spelled:
+            states = SuffixAutomaton(used[symbols].tolist()).next
             table = np.full((len(states), width), -1, np.int32)
             for state, moves in enumerate(states):
                 table[state, list(moves)] = [size + target for target in moves.values()]
@@ -89,11 +101,11 @@ class LanguageModel:
             roots.append(size)
             size += len(states)
         weights = np.array([math.log2(2 + len(t)) for t in texts.values()])
-        return cls(list(texts), alphabet, np.concatenate([np.empty((0, width), np.int32), *tables]), np.array(roots, np.int32), weights, width)
+        return cls(list(texts), alphabet, used, np.concatenate([np.empty((0, width), np.int32), *tables]), np.array(roots, np.int32), weights, width)
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text takes in each language, and each text's number of symbols."""
-        symbols = [_symbols(self.alphabet, t) for t in texts]
+        symbols = [self.used[_spell(self.alphabet, t)] for t in texts]
         sizes = np.array([len(s) for s in symbols])
         pieces = -(-sizes // _PIECE)
         first = np.cumsum(pieces) - pieces
@@ -140,15 +152,22 @@ class LanguageModel:
         return names, np.concatenate([np.empty(0), *scores])
 
 
-def _symbols(alphabet: np.ndarray, text: str) -> np.ndarray:
-    """Symbols of a text; characters that are not letters count as one gap each run."""
+def _spell(alphabet: np.ndarray, text: str) -> np.ndarray:
+    """Letters and digits of a text; characters that are not letters count as one gap each run."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.where(points < len(alphabet), alphabet[np.minimum(points, len(alphabet) - 1)], _OTHER).astype(np.uint8)
+    symbols = alphabet[points]
+    rare = symbols == _SPELLED
+    if rare.any():
+        sizes = np.where(rare, 3, 1)
+        first = (np.cumsum(sizes) - sizes)[rare]
+        symbols = np.repeat(symbols, sizes)
+        for k in range(3):
+            symbols[first + k] = _DIGITS + points[rare] // _BASE ** (2 - k) % _BASE
     return symbols[(symbols != _GAP) | np.append(True, symbols[:-1] != _GAP)[: len(symbols)]]
 
 
-def language_samples(labelled: DataFrame, texts_per_language: int = 128) -> dict[str, list[str]]:
-    """A bounded sample of labelled texts: at most ``texts_per_language`` for each language.
+def language_samples(labelled: DataFrame, texts_per_language: int = 128, passage: int = 4000) -> dict[str, list[str]]:
+    """A bounded sample of labelled texts: a passage of at most ``passage`` characters from each of at most ``texts_per_language``.
 
     ``labelled`` has doc_id, text and lang. Rows are dealt to that many bins by a hash of their id, and each bin keeps the
     text with the smallest second hash, so the sample repeats and no task gathers a language's rows.
@@ -158,7 +177,7 @@ def language_samples(labelled: DataFrame, texts_per_language: int = 128) -> dict
     rows = (
         labelled.where(F.col("lang").isNotNull() & letters)
         .groupBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(texts_per_language)).alias("bin"))
-        .agg(F.min_by(F.substring("text", 1, 4000), F.struct(key, F.col("text"))).alias("text"))
+        .agg(F.min_by(F.substring("text", 1, passage), F.struct(key, F.col("text"))).alias("text"))
         .orderBy("lang", "bin")
         .collect()
     )
@@ -171,13 +190,14 @@ def language_samples(labelled: DataFrame, texts_per_language: int = 128) -> dict
 class LanguageId:
     """Column function that names a text's language, learned from a bounded sample of labelled texts.
 
-    ``labelled`` needs the columns doc_id, text and lang. The model holds about ``chars`` characters of each language and
-    is broadcast; its size does not grow with the corpus. A null text, or one without letters, is ``und`` with score 0.
+    ``labelled`` needs the columns doc_id, text and lang. The model learns from a passage of up to ``passage`` characters of up
+    to ``texts_per_language`` texts, about ``chars`` characters of each language in all, and is broadcast; its size does not
+    grow with the corpus. Texts to predict are read whole. A null text, or one without letters, is ``und`` with score 0.
     Without any labelled text every answer is ``und``.
     """
 
-    def __init__(self, spark: SparkSession, labelled: DataFrame, texts_per_language: int = 128, chars: int = 40_000):
-        samples = language_samples(labelled, texts_per_language)
+    def __init__(self, spark: SparkSession, labelled: DataFrame, texts_per_language: int = 128, passage: int = 4000, chars: int = 40_000):
+        samples = language_samples(labelled, texts_per_language, passage)
         self.languages = sorted(samples)
         self._model: Broadcast[LanguageModel | None] = spark.sparkContext.broadcast(LanguageModel.fit(samples, chars) if samples else None)
 

@@ -36,6 +36,24 @@ def test_edits_and_likeness_equal_the_literal_definition(spark, monkeypatch, ran
     assert found[5 * 10**9 + 1].fingerprint == found[5 * 10**9 + 2].fingerprint
 
 
+def test_far_off_ids_do_not_gather_all_rows(spark):
+    """The largest and smallest ids there are, a null one and a repeated one; ranges stay small."""
+    ids = [*range(3000), 10**15, 2**63 - 1, -(2**63), None, 7]
+    docs = spark.createDataFrame([(i, f"text {k}") for k, i in enumerate(ids)], "doc_id long, text string")
+    place, _ = fp.id_ranges(docs)
+    assert docs.groupBy(place).count().agg(F.max("count")).first()[0] < 50
+    found = {r.text: r.next_text for r in fp.with_next_text(docs).collect()}
+    order = ["text 3002", *[f"text {k}" for k in range(3000) if k != 7], "text 3000", "text 3001", "text 3003"]
+    assert len(found) == len(ids) and sum(found[a] == b for a, b in zip(order, order[1:] + order[:1], strict=True)) >= len(order) - 1
+
+
+def test_every_long_text_is_like_its_edited_version(spark):
+    """Texts of one line, with and without spaces, share what comes before the edit; the texts are made up."""
+    texts = ["word and " * 30, "x" * 200, "字" * 5000, "a b c d e f " * 20, " ".join(f"value{k}" for k in range(3000))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert all(r.near_edited > r.near_next for r in fp.edit_fingerprints(docs).collect())
+
+
 def test_opened_cells_name_the_changed_paragraphs(spark):
     row = spark.createDataFrame([("a\nb\nc\nd", "a\nx\nc\nd\ny")], "l string, r string")
     left, right = (fp.fingerprint(fp.paragraph_digests(F.col(c))) for c in "lr")

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import time
 
@@ -43,6 +44,16 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right > 0.97 and 0 <= lowest and highest <= 1
 
 
+def test_languages_with_thousands_of_letters_are_told_apart(spark):
+    """Two made-up languages write with different letters of one script, and a third with letters beyond the first plane."""
+    rng = random.Random(4)
+    firsts = {"low": 0x4E00, "high": 0x7000, "far": 0x20000}
+    rows = [(i, "".join(chr(firsts[lang] + rng.randrange(5000)) for _ in range(200)), lang) for i, lang in enumerate(["low", "high", "far"] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    guess = LanguageId(spark, docs.where("doc_id < 120")).predict("text")["lang"]
+    assert docs.where("doc_id >= 120").where(guess != F.col("lang")).isEmpty()
+
+
 def test_language_of_odd_texts_and_without_labels(spark):
     texts = with_ids(spark, [*ODD, "12 34 !?"])
     labelled = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "fr"), (4, "x", None)], "doc_id long, text string, lang string")
