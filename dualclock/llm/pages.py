@@ -7,8 +7,10 @@ host vote, and all of them are read again with the winning path.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
 import pandas as pd
@@ -17,16 +19,17 @@ from pyspark.sql import functions as F
 
 from dualclock.session import DEFAULT_BROADCAST_ROWS, materialize
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+_OPENING = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+_ATTRIBUTES = re.compile(r"""((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>""")
 _ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 #: Elements whose content is not markup.
-_RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "template", "svg", "math"}
+_RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "template", "svg", "annotation"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that do not end a block of text.
-_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr br".split())
+_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr br math semantics annotation mrow mi mn mo ms mtext msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle".split())
 #: Elements that never belong to an article.
-_ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "object", "video", "audio", "canvas"}
+_ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head", "object", "video", "audio", "canvas"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in a class, id or role that mark what surrounds an article.
 _ASIDE_NAMES = set(
@@ -46,26 +49,55 @@ _SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body
 @dataclass
 class _Element:
     tag: str
-    path: str
-    aside: bool
+    container: int
+    aside: int
+    hidden: bool
     link: bool
-    number: int = 0
+    heading: bool
+    in_article: bool
 
 
 @dataclass
 class _Block:
-    """A run of text between two block borders, and the containers around it from the outside in."""
+    """A run of text between two block borders, the container right around it, and the aside that it lies in (0: none)."""
 
-    containers: tuple[tuple[int, str], ...]
+    container: int
+    aside: int
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join(unescape("".join(self.parts)).split())
 
 
+@dataclass
+class _Page:
+    """Blocks of text in page order, and containers as (number of the one around it, tag and class); number 0 is the page."""
+
+    blocks: list[_Block]
+    containers: list[tuple[int, str]]
+
+    def path(self, container: int) -> str:
+        names = []
+        while container:
+            container, name = self.containers[container]
+            names.append(name)
+        return "".join(f"/{name}" for name in reversed(names))
+
+    def below(self, path: str) -> list[bool]:
+        """For each container, whether it has the path or lies in one that has."""
+        names = path.split("/")[1:]
+        depth = [0] * len(self.containers)  # names of the path that lead to a container, or -1 off the path
+        inside = [not names] * len(self.containers)
+        for k, (outer, name) in enumerate(self.containers[1:], 1):
+            on_path = 0 <= depth[outer] < len(names) and names[depth[outer]] == name
+            depth[k] = depth[outer] + 1 if on_path else -1
+            inside[k] = inside[outer] or depth[k] == len(names)
+        return inside
+
+
 def _names(attributes: str) -> tuple[str, set[str], bool]:
     """The first class without numbers, all words of class, id and role, and whether the element is hidden."""
     label, words, hidden = "", set(), False
@@ -76,102 +108,173 @@ def _names(attributes: str) -> tuple[str, set[str], bool]:
         elif name != "aria-hidden":
             words.update(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
             if name == "class" and value.split():
-                label = re.sub(r"\d+", "", value.split()[0])
+                label = re.sub(r"[\d/]+", "", value.split()[0])
     return label, words, hidden
 
 
-def read_blocks(html: str) -> list[_Block]:
-    """The blocks of text outside menus, adverts and the like, in page order; tags may be unclosed or crossed."""
-    stack = [_Element("", "", False, False)]
+def _tags(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, slash, name and attributes of each tag; comments and the like have no name. No character is read twice.
+
+    A tag whose quotes never close ends at the next ">", and so do all after it.
+    """
+    position, last, quoted = 0, html.rfind(">"), True
+    while (start := html.find("<", position)) >= 0:
+        name = slash = attributes = ""
+        for opening, closing in (("<!--", "-->"), ("<![CDATA[", "]]>")):
+            if html.startswith(opening, start):
+                end = html.find(closing, start + len(opening))
+                position = len(html) if end < 0 else end + len(closing)
+                break
+        else:
+            if start > last:
+                return
+            if match := _OPENING.match(html, start):
+                slash, name = match.groups()
+                rest = _ATTRIBUTES.match(html, match.end()) if quoted else None
+                quoted = rest is not None
+                position = rest.end() if rest else html.index(">", match.end()) + 1
+                attributes = html[match.end() : position - 1]
+            elif html.startswith(("<!", "<?"), start):
+                position = html.index(">", start) + 1
+            else:
+                position = start + 1
+                continue
+        moved = yield start, position, slash, name.lower(), attributes
+        position = moved or position
+
+
+def read_page(html: str) -> _Page:
+    """The blocks of text outside menus, adverts and the like; tags may be unclosed or crossed.
+
+    A form, or a container named like an aside, may also surround the whole page. It counts as an aside only if the main
+    heading and the main element are elsewhere and there is running text outside.
+    """
+    stack = [_Element("", 0, 0, False, False, False, False)]
+    opened: Counter[str] = Counter()
     blocks: list[_Block] = []
+    containers = [(0, "")]
+    asides, surrounds = [0], [False]  # the aside around each aside, and whether it holds the page's main part
     current: _Block | None = None
-    at = count = 0
-    position = 0
+    at = 0
 
     def add(text: str) -> None:
         nonlocal current
-        if not text or stack[-1].aside:
+        top = stack[-1]
+        if not text or top.hidden or current is None and text.isspace():
             return
         if current is None:
-            if text.isspace():
-                return
-            around = tuple((e.number, e.path) for e in stack[1:] if e.tag not in _INLINE)
-            current = _Block(around, any(e.tag in _HEADINGS for e in stack))
+            current = _Block(top.container, top.aside, top.heading)
             blocks.append(current)
         current.parts.append(text)
-        if stack[-1].link:
+        if top.link:
             current.linked += len(text)
 
-    while match := _TAG.search(html, position):
-        add(html[at : match.start()])
-        at = position = match.end()
-        closing, tag, attributes = match.groups()
-        if tag is None:
-            if match[0].startswith("<![CDATA["):
-                add(match[0][9:-3].replace("&", "&amp;"))
-            continue
-        tag = tag.lower()
-        if tag == "br":
+    def close(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
+    tags = _tags(html)
+    tag_found = next(tags, None)
+    while tag_found:
+        start, end, slash, tag, attributes = tag_found
+        skip_to = None
+        add(html[at:start])
+        at = end
+        if not tag:
+            if html.startswith("<![CDATA[", start):
+                add(html[start + 9 : end].removesuffix("]]>").replace("&", "&amp;"))
+        elif tag == "br":
             add(" ")
-            continue
-        if tag not in _INLINE:
-            current = None
-        if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-                if tag in _INLINE and stack[depth].tag not in _INLINE:
-                    break
-            continue
-        if tag in _VOID:
-            continue
-        if tag in _RAW:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            at = position = end.end() if end else len(html)
-            continue
-        if tag not in _INLINE and stack[-1].tag == "p" and tag != "p":
-            stack.pop()
-        for depth in range(len(stack) - 1, 0, -1) if tag in _CLOSES else ():
-            if stack[depth].tag in _CLOSES[tag]:
-                del stack[depth:]
-                break
-            if stack[depth].tag in _SCOPES:
-                break
-        label, words, hidden = _names(attributes)
-        top = stack[-1]
-        in_article = any(e.tag in ("article", "main") for e in stack)
-        aside = top.aside or hidden or tag in _ASIDE or tag == "header" and not in_article
-        if tag not in ("html", "body", "article", "main") and words & _ASIDE_NAMES and not words & _ARTICLE_NAMES - {"text", "body", "content"}:
-            aside = True
-        count += 1
-        path = top.path if tag in _INLINE else f"{top.path}/{tag}" + (f".{label}" if label else "")
-        stack.append(_Element(tag, path, aside, top.link or tag == "a", count))
+        else:
+            if tag not in _INLINE:
+                current = None
+            if slash:
+                for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
+                    if stack[depth].tag == tag:
+                        close(depth)
+                        break
+                    if tag in _INLINE and stack[depth].tag not in _INLINE:
+                        break
+            elif tag in _RAW:
+                closing = re.compile(rf"</{tag}\s*+>", re.I).search(html, at)
+                at = skip_to = closing.end() if closing else len(html)
+            elif tag not in _VOID:
+                if tag not in _INLINE and stack[-1].tag == "p" and tag != "p":
+                    close(len(stack) - 1)
+                for depth in range(len(stack) - 1, 0, -1) if any(opened[t] for t in _CLOSES.get(tag, ())) else ():
+                    if stack[depth].tag in _CLOSES[tag]:
+                        close(depth)
+                        break
+                    if stack[depth].tag in _SCOPES:
+                        break
+                label, words, hidden = _names(attributes)
+                top = stack[-1]
+                aside, container = top.aside, top.container
+                hidden |= top.hidden or tag in _ASIDE or tag == "header" and not top.in_article
+                named = tag not in ("html", "body", "article", "main") and words & _ASIDE_NAMES and not words & _ARTICLE_NAMES - {"text", "body", "content"}
+                if not hidden and (tag == "form" or named):
+                    asides.append(aside)
+                    surrounds.append(False)
+                    aside = len(asides) - 1
+                if tag in ("h1", "main") and not hidden:
+                    surrounds[aside] = True
+                if tag not in _INLINE:
+                    containers.append((container, tag + (f".{label}" if label else "")))
+                    container = len(containers) - 1
+                stack.append(_Element(tag, container, aside, hidden, top.link or tag == "a", top.heading or tag in _HEADINGS, top.in_article or tag in ("article", "main")))
+                opened[tag] += 1
+        try:
+            tag_found = tags.send(skip_to)
+        except StopIteration:
+            break
     add(html[at:])
-    return blocks
+    return _Page(_outside_asides(blocks, asides, surrounds), containers)
 
 
-def best_container(blocks: list[_Block]) -> str | None:
-    """Path of the container that holds most running text close below it; links count against a container."""
-    scores: dict[tuple[int, str], float] = defaultdict(float)
+def _outside_asides(blocks: list[_Block], asides: list[int], surrounds: list[bool]) -> list[_Block]:
+    """Blocks in no aside; if that leaves no running text, also those of the outermost aside that has most of it."""
+    for k in range(len(asides) - 1, 0, -1):
+        surrounds[asides[k]] |= surrounds[k]
+    outermost = [0] * len(asides)
+    for k in range(1, len(asides)):
+        outermost[k] = outermost[asides[k]] or (0 if surrounds[k] else k)
+    running: Counter[int] = Counter()
     for block in blocks:
-        size = len(block.text)
-        own = max(0, size - 2 * block.linked) * (0.5 if block.heading else 1.0)
-        *above, nearest = block.containers or ((0, ""),)
+        if not block.heading:
+            running[outermost[block.aside]] += max(0, len(block.text) - 2 * block.linked)
+    chosen = {0} if running[0] or not running else {0, max(running, key=lambda k: (running[k], -k))}
+    return [b for b in blocks if outermost[b.aside] in chosen]
+
+
+def best_container(page: _Page) -> str | None:
+    """Path of the container that holds most running text close below it; links count against a container."""
+    if not page.blocks:
+        return None
+    scores = [0.0] * len(page.containers)
+    seen = [False] * len(page.containers)
+    for block in page.blocks:
+        own = max(0, len(block.text) - 2 * block.linked) * (0.5 if block.heading else 1.0)
         # A paragraph speaks for what holds it, and less for each container further out.
-        for distance, container in enumerate(reversed(above or [nearest])):
-            bonus = 1.5 if re.search(r"/(article|main)[^/]*$", container[1]) else 1.0
-            scores[container] += own * bonus * 0.7**distance
-    return max(scores, key=lambda c: (scores[c], c))[1] if scores else None
+        holder = page.containers[block.container][0] or block.container
+        scores[holder] += own
+        seen[holder] = True
+    for k in range(len(scores) - 1, 0, -1):
+        if seen[k] and (outer := page.containers[k][0]):
+            scores[outer] += 0.7 * scores[k]
+            seen[outer] = True
+    bonus = [1.5 if re.match("article|main", name) else 1.0 for _, name in page.containers]
+    return page.path(max((k for k in range(len(scores)) if seen[k]), key=lambda k: (scores[k] * bonus[k], k)))
 
 
-def text_below(blocks: list[_Block], path: str | None, own: str | None) -> str:
+def text_below(page: _Page, path: str | None, own: str | None) -> str:
     """Text of all containers with the path, or with the page's own best path if it has no such container."""
     for chosen in (path, own):
-        texts = [b.text for b in blocks if any(p == chosen for _, p in b.containers)]
-        if any(texts):
-            return "\n".join(filter(None, texts))
-    return "\n".join(filter(None, (b.text for b in blocks)))
+        if chosen is not None:
+            inside = page.below(chosen)
+            texts = [b.text for b in page.blocks if inside[b.container]]
+            if any(texts):
+                return "\n".join(filter(None, texts))
+    return "\n".join(filter(None, (b.text for b in page.blocks)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -184,13 +287,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def vote(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: best_container(read_blocks(h)) if isinstance(h, str) else None).astype(object)
+        return html.map(lambda h: best_container(read_page(h)) if isinstance(h, str) else None).astype(object)
 
     @F.pandas_udf("string")
     def text(html: pd.Series, path: pd.Series) -> pd.Series:
         def read(h: str | None, p: str | None) -> str:
-            blocks = read_blocks(h) if isinstance(h, str) else []
-            return text_below(blocks, p if isinstance(p, str) else None, best_container(blocks))
+            page = read_page(h if isinstance(h, str) else "")
+            return text_below(page, p if isinstance(p, str) else None, best_container(page))
 
         return pd.Series([read(h, p) for h, p in zip(html, path, strict=True)], dtype=object)
 
