@@ -108,7 +108,12 @@ def open_table(difference: Column, size: Column) -> Column:
             return F.struct(rest.alias("rest"), F.concat(state["found"], lone).alias("found"))
 
         pure = F.filter(state["rest"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"])))
-        return _bind(F.array_distinct(F.transform(pure, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n")))), take_out)
+        return _bind(pure, lambda cells: _bind(F.concat(once(cells, 1), once(cells, -1)), take_out))
+
+    def once(cells: Column, n: int) -> Column:
+        # Plain numbers are told apart by hashing, structs by comparing each with all others.
+        keys = F.array_distinct(F.transform(F.filter(cells, lambda c: c["n"] == n), lambda c: c["key"]))
+        return F.transform(keys, lambda k: F.struct(k.alias("key"), F.lit(n).alias("n")))
 
     nothing = F.array().cast(f"array<{_CHANGE}>")
     rounds = F.sequence(F.lit(1), F.lit(_ROUNDS))
