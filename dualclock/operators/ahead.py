@@ -29,6 +29,11 @@ def snapshots_before(origin: dt.date) -> list[dt.date]:
     return [origin - dt.timedelta(days=STEP * k) for k in range(1, SNAPSHOTS + 1)]
 
 
+def in_one_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """A few rows in one sorted partition. They are moved there, so that whatever makes them still runs in tasks of its own."""
+    return rows.repartition(1).sortWithinPartitions(*columns)
+
+
 def forecast_ahead(txn: DataFrame, origins: Sequence[dt.date], days: int = 30) -> DataFrame:
     """Fraud amount of each of the ``days`` days from every origin on: origin, day, horizon and predicted (never negative).
 
@@ -54,7 +59,7 @@ def forecast_ahead(txn: DataFrame, origins: Sequence[dt.date], days: int = 30) -
     for origin in origins:
         known = seen.where(F.col("checkpoint") == F.lit(origin)).select("day", "amount")
         learned = ahead.where(F.col("checkpoint").isin(snapshots_before(origin))).join(known, "day").select("checkpoint", "day", "inputs", "amount")
-        learned = materialize(learned.coalesce(1).sortWithinPartitions("checkpoint", "day"))  # the same rows give the same trees
+        learned = materialize(in_one_order(learned, "checkpoint", "day"))  # the same rows give the same trees
         asked = ahead.where(F.col("checkpoint") == F.lit(origin))
         made = asked.withColumn("predicted", F.lit(0.0)) if learned.isEmpty() else forest.fit(learned).transform(asked)
         made = made.select(F.col("checkpoint").alias("origin"), "day", "horizon", F.greatest(F.lit(0.0), "predicted").alias("predicted"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dualclock.functions.labels import with_targets
-from dualclock.operators.ahead import forecast_ahead
+from dualclock.operators.ahead import forecast_ahead, in_one_order
 from dualclock.plans import forest_jobs
 from dualclock.sources.tables import load_transactions
 
@@ -39,3 +40,12 @@ def test_what_is_unknown_changes_nothing(spark, data_root):
 def test_without_payments(spark, data_root):
     txn = spark.read.parquet(f"{data_root}/sf0.001/card_txn_hist.parquet").where("false")
     assert forecast_ahead(txn, [dt.date(2025, 1, 1)]).where("predicted != 0").isEmpty()
+
+
+def test_rows_to_learn_from_are_made_in_tasks_of_their_own(spark):
+    """One task that makes all partitions itself would hold the sorters of all of them at once."""
+    task = F.udf(lambda i: TaskContext.get().taskAttemptId(), "long")
+    found = in_one_order(spark.range(40, numPartitions=4).select((-F.col("id")).alias("n"), task("id").alias("task")), "n")
+    assert found.rdd.getNumPartitions() == 1
+    rows = found.collect()
+    assert [r.n for r in rows] == list(range(-39, 1)) and len({r.task for r in rows}) == 4
