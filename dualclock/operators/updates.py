@@ -9,24 +9,36 @@ from pyspark.sql import functions as F
 
 from dualclock.functions.labels import with_targets
 from dualclock.operators.cards import CANCELLED_STATUSES
+from dualclock.session import DEFAULT_BROADCAST_ROWS, materialize
 from dualclock.sources.tables import TXN_SCHEMA
 
 LABEL_COLUMNS = ["fraud_sp", "fraud_classification_datetime"]
 
 
-def merge_label_updates(hist: DataFrame, recent: DataFrame) -> DataFrame:
+def merge_label_updates(hist: DataFrame, recent: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One row per id with its payment columns, its newest label and ``conflict``.
 
     Both labels columns come from one row of the id: a row with a score before one without, then the latest label time, then
     ``recent`` before ``hist``, then the largest score. NaN scores are null. ``conflict`` is true where the rows of an id
     disagree on a payment column (nulls agree with each other); such a row holds one of the versions and should be set aside.
     Repeating or reordering rows changes nothing. An id that a large share of the rows has is merged before the shuffle.
+
+    Ids with a single row have nothing to merge and are not shuffled, as long as at most ``max_broadcast_rows`` ids have several.
     """
-    payment = [f.name for f in TXN_SCHEMA if f.name not in ("id", *LABEL_COLUMNS)]
-    columns = ["id", *payment, *LABEL_COLUMNS]
+    columns = [f.name for f in TXN_SCHEMA]
     rows = hist.select(*columns, F.lit(False).alias("is_recent")).unionByName(recent.select(*columns, F.lit(True).alias("is_recent")))
-    score = F.when(~F.isnan("fraud_sp"), F.col("fraud_sp"))
-    label = F.struct(score.isNotNull(), "fraud_classification_datetime", "is_recent", score.alias("fraud_sp"))
+    rows = rows.withColumn("fraud_sp", F.when(~F.isnan("fraud_sp"), F.col("fraud_sp")))
+    repeated = materialize(rows.groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated")))
+    if repeated.count() > max_broadcast_rows:
+        return _one_per_id(rows)
+    same = F.col("id").eqNullSafe(F.col("repeated"))
+    single = rows.join(F.broadcast(repeated), same, "left_anti").select(*columns, F.lit(False).alias("conflict"))
+    return single.union(_one_per_id(rows.join(F.broadcast(repeated), same, "left_semi")))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    payment = [f.name for f in TXN_SCHEMA if f.name not in ("id", *LABEL_COLUMNS)]
+    label = F.struct(F.col("fraud_sp").isNotNull(), "fraud_classification_datetime", "is_recent", "fraud_sp")
     per_id = rows.select("id", F.struct(*payment).alias("payment"), label.alias("label")).groupBy("id")
     per_id = per_id.agg(F.min("payment").alias("payment"), F.max("payment").alias("other"), F.max("label").alias("label"))
     merged = per_id.select("id", "payment.*", *[f"label.{c}" for c in LABEL_COLUMNS], (~F.col("payment").eqNullSafe(F.col("other"))).alias("conflict"))
@@ -36,7 +48,8 @@ def merge_label_updates(hist: DataFrame, recent: DataFrame) -> DataFrame:
 def quarantined_rows(hist: DataFrame, recent: DataFrame, conflicts: DataFrame) -> DataFrame:
     """All rows of the ids in ``conflicts``, with the extract that each comes from in ``source_table``."""
     rows = hist.withColumn("source_table", F.lit("hist")).unionByName(recent.withColumn("source_table", F.lit("recent")), allowMissingColumns=True)
-    return rows.join(conflicts.select("id"), "id", "left_semi")
+    ids = conflicts.select("id")
+    return rows.join(F.broadcast(ids) if ids.count() <= DEFAULT_BROADCAST_ROWS else ids, "id", "left_semi")
 
 
 def avoidable_card_fraud(merged: DataFrame, card_log: DataFrame, cancelled: Sequence[str] = CANCELLED_STATUSES) -> DataFrame:

@@ -44,6 +44,18 @@ def test_merge_keeps_every_id_once(spark):
     assert results[0] == results[1] == [(1, -1.0, t[2]), (2, 0.4, t[3]), (3, 1.0, t[1]), (5, None, t[1])]
 
 
+def test_only_payments_with_several_rows_are_shuffled(spark):
+    """The result is the same when too many ids repeat for a broadcast; rows without an id are merged as one payment."""
+    t = dt.datetime(2024, 12, 1, 12)
+    hist = spark.createDataFrame([payment(i, t, None, None) for i in (*range(20), None)], TXN_SCHEMA)
+    recent = spark.createDataFrame([payment(i, t, t, 1.0, merchant=m) for i, m in ((3, "m"), (4, "M"), (None, "m"), (30, "m"))], TXN_SCHEMA)
+    merged = merge_label_updates(hist, recent)
+    single, found, _ = merged._jdf.queryExecution().executedPlan().toString().rpartition("LeftAnti")
+    assert found and "Exchange hashpartitioning" not in single
+    one, two = (sorted(map(str, m.collect())) for m in (merged, merge_label_updates(hist, recent, max_broadcast_rows=0)))
+    assert one == two and len(one) == 22
+
+
 def fraud_rows(spark, rows):
     frame = spark.createDataFrame(rows, "id long, transaction_datetime timestamp_ntz, fraud_classification_datetime timestamp_ntz, fraud_sp double, response_status_cde string")
     return frame.withColumn("operation_amount", F.lit(10).cast("decimal(18,2)"))
