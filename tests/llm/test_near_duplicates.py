@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 
+from dualclock.llm import near_duplicates
 from dualclock.llm.components import components
 from dualclock.llm.near_duplicates import near_duplicate_classes, signatures
 
@@ -78,6 +79,30 @@ def test_pairs_inside_a_large_group_of_half_similar_texts(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == smallest_reachable([i for i, _ in rows], links)
 
 
+def test_many_near_copies_of_a_text_need_few_comparisons(spark, monkeypatch):
+    """Copies that differ from their text in other places each are about as alike as the threshold asks; most pairs of them never meet."""
+    rng = random.Random(4)
+    text, rows, compared = [f"w{i}" for i in range(400)], [], []
+    for k in range(400):
+        start, size = rng.randrange(360), rng.randrange(8, 30)
+        rows.append((k, " ".join(f"x{k}y{i}" if start <= i < start + size else w for i, w in enumerate(text))))
+    similar = near_duplicates._similar
+
+    def counted(pairs, *args):
+        compared.append(pairs.distinct().count())
+        return similar(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0} and len(found) == 400
+    assert sum(compared[1:]) < len(rows)  # after the comparisons with one leader for each band
+
+
+def test_small_graphs_stay_in_few_partitions(spark):
+    found = components(spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long"))
+    assert found.rdd.getNumPartitions() == 1 and found.count() == 50
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(60)] + [(200, i) for i in range(201, 240)] + [(300, 300), (401, 400), (400, 401)]
     found = components(spark.createDataFrame(links, "a long, b long"))
