@@ -147,8 +147,8 @@ def load_card_status(spark: SparkSession, hist_path: str, recent_path: str) -> D
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> str:
-    """Write a result table as Parquet and return its path."""
-    writer = df.write.mode(mode)
+    """Write a result table as Parquet, compressed well since jobs store whole tables of payments, and return its path."""
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

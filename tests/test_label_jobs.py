@@ -13,7 +13,7 @@ from dualclock.operators.label_replay import label_delay_distribution, replay_co
 from dualclock.operators.updates import merge_label_updates, quarantined_rows
 from dualclock.plans import label_jobs
 from dualclock.plans.reference_sql import LABEL_JOB_SQL
-from dualclock.sources.tables import TXN_SCHEMA
+from dualclock.sources.tables import TXN_SCHEMA, write_table
 from tests.compare import assert_same, duck
 
 
@@ -56,6 +56,15 @@ def test_only_payments_with_several_rows_are_shuffled(spark):
     assert one == two and len(one) == 22
 
 
+def test_stored_tables_take_little_space(spark, tmp_path):
+    """Ids and amounts of payments, which differ in nearly every row."""
+    rows = spark.range(300_000).select(F.format_string("%012d", "id").alias("id"), (F.col("id") * 7919 % 1_000_003).alias("amount")).coalesce(1)
+    rows.write.option("compression", "snappy").parquet(str(tmp_path / "plain"))
+    write_table(rows, str(tmp_path / "stored"))
+    plain, stored = (sum(f.stat().st_size for f in (tmp_path / name).glob("*.parquet")) for name in ("plain", "stored"))
+    assert stored < 0.8 * plain
+
+
 def fraud_rows(spark, rows):
     frame = spark.createDataFrame(rows, "id long, transaction_datetime timestamp_ntz, fraud_classification_datetime timestamp_ntz, fraud_sp double, response_status_cde string")
     return frame.withColumn("operation_amount", F.lit(10).cast("decimal(18,2)"))
