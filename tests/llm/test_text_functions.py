@@ -36,6 +36,17 @@ def test_ids_equal_those_of_a_plain_encoder_and_decode_to_the_text(spark, data_r
         assert bytes(row.data).decode() == (row.text or "")
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_texts_are_encoded_once_for_their_ids_and_decoded_bytes(spark, data_root, capsys):
+    token_ids_job(spark, f"{data_root}/sf0.001").explain()
+    assert capsys.readouterr().out.count("(text#") == 1
+    bpe = ByteBpe(spark, default_ranks_path())
+    both = with_ids(spark, ODD).select("text", bpe.encode("text").alias("ids"), bpe.encode_and_decode("text").alias("both"))
+    for row in both.collect():
+        assert row.both.ids == row.ids
+        assert bytes(row.both.data).decode() == (row.text or "")
+
+
 def test_language_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
